@@ -1,0 +1,29 @@
+"""Join helpers for lookups against reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bounds on reference tables that may be shipped whole to every task.
+# A metro network has hundreds of stations and a few thousand circuits; the
+# bounds leave two orders of magnitude of headroom and still keep a broadcast
+# table to a few tens of MB.
+MAX_BROADCAST_STATIONS = 200_000
+MAX_BROADCAST_LINES = 10_000
+MAX_BROADCAST_ROUTE_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast only when it is proven to hold at most ``max_rows``.
+
+    The probe reads at most ``max_rows + 1`` rows.  Beyond the bound the plain
+    DataFrame is returned and Spark plans a shuffled join (or AQE converts it
+    at run time if it turns out small after all).
+    """
+    return F.broadcast(df) if within_bound(df, max_rows) else df
+
+
+def within_bound(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
