@@ -139,10 +139,13 @@ def location_text() -> Column:
     )
 
 
-def board_from_enriched(enriched: DataFrame, as_of, stale_after_seconds: float) -> DataFrame:
-    """Project enriched positions to the 21 board columns."""
+def board_from_enriched(
+    enriched: DataFrame, as_of, stale_after_seconds: float, extra: list[str] | None = None
+) -> DataFrame:
+    """Project enriched positions to the 21 board columns (plus ``extra`` pass-through columns)."""
     as_of_ts = as_of_column(as_of)
     return enriched.select(
+        *(extra or []),
         F.col("train_id"),
         F.col("train_number"),
         F.col("board_line_code").alias("line_code"),

@@ -60,11 +60,12 @@ def record_columns(record: Column) -> list[Column]:
 
 def _envelope(messages: DataFrame) -> DataFrame:
     """Message columns, the parsed envelope ``_v`` and the common envelope fields."""
-    parsed = messages.select(*MESSAGE_KEY_COLUMNS, J.parse("value").alias("_v"))
+    parsed = messages.select(*MESSAGE_KEY_COLUMNS, "value", J.parse("value").alias("_v"))
     v = F.col("_v")
     fetched_text = J.text_field(v, "fetched_at")
     return parsed.select(
         *MESSAGE_KEY_COLUMNS,
+        "value",
         "_v",
         J.int_field(v, "message_version").alias("message_version"),
         J.text_field(v, "source_name").alias("source_name"),
@@ -98,6 +99,7 @@ def classify_position_messages(messages: DataFrame) -> DataFrame:
     return env.select(
         *MESSAGE_KEY_COLUMNS,
         *ENVELOPE_COLUMNS,
+        "value",
         J.int_field(F.col("_v"), "record_index").alias("record_index"),
         *record_columns(record),
         _common_reason().alias("reason"),
@@ -135,6 +137,7 @@ def classify_snapshot_messages(messages: DataFrame) -> DataFrame:
     return with_body.select(
         *MESSAGE_KEY_COLUMNS,
         *ENVELOPE_COLUMNS,
+        "value",
         J.canonical_text(F.col("_body")).alias("response_body"),
         "_body",
         reason.alias("reason"),
