@@ -27,3 +27,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def within_bound(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most one row more)."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """The small side of a lookup join, with its size checked before it is broadcast.
+
+    With adaptive execution on, Spark measures the side's actual size when
+    its shuffle stage finishes and switches to a broadcast join only below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; the frame is returned
+    as is.  Without it, a row-count probe decides (``bounded_broadcast``).
+    """
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    return df if adaptive else bounded_broadcast(df, max_rows)

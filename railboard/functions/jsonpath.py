@@ -36,14 +36,18 @@ def text_field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "string")
 
 
+def integer_text(text: Column) -> Column:
+    """INT from text that is an optional sign and decimal digits only, else NULL."""
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+
+
 def int_field(v: Column, key: str) -> Column:
     """A field as INT: a JSON integer or a string of decimal digits, else NULL.
 
     ``try_variant_get(..., 'int')`` alone would truncate 12.5 to 12 and accept
     padded text such as ``" 12"``; both are rejected here.
     """
-    raw = text_field(v, key)
-    return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast("int"))
+    return integer_text(text_field(v, key))
 
 
 def double_field(v: Column, key: str) -> Column:

@@ -68,22 +68,20 @@ def enriched_positions(latest: DataFrame, dims: Dimensions) -> DataFrame:
     Helper columns keep their own names so partial views (circuit match,
     enrichment columns) can be selected from the same plan as the board.
     """
-    stations = joins.bounded_broadcast(
-        dims.stations.select("station_code", "station_name"), joins.MAX_BROADCAST_STATIONS
+    stations = dims.stations.select("station_code", "station_name")
+    lines = dims.lines.select(
+        F.col("line_code").alias("_l_code"),
+        F.col("display_name").alias("_l_name"),
+        F.col("start_station_code").alias("_l_start"),
+        F.col("end_station_code").alias("_l_end"),
     )
+    stations = joins.lookup_side(stations, joins.MAX_BROADCAST_STATIONS)
+    lines = joins.lookup_side(lines, joins.MAX_BROADCAST_LINES)
+    # Both route lookups are reductions of the route table, so its bound covers them.
+    routes = joins.lookup_side(dims.routes, joins.MAX_BROADCAST_ROUTE_ROWS)
     lookups = route_lookups(dims.routes)
-    if joins.within_bound(dims.routes, joins.MAX_BROADCAST_ROUTE_ROWS):
-        # Both lookups are reductions of the route table, so its bound covers them.
+    if routes is not dims.routes:
         lookups = RouteLookups(exact=F.broadcast(lookups.exact), fallback=F.broadcast(lookups.fallback))
-    lines = joins.bounded_broadcast(
-        dims.lines.select(
-            F.col("line_code").alias("_l_code"),
-            F.col("display_name").alias("_l_name"),
-            F.col("start_station_code").alias("_l_start"),
-            F.col("end_station_code").alias("_l_end"),
-        ),
-        joins.MAX_BROADCAST_LINES,
-    )
 
     placed = place_trains(latest, lookups)
     m = F.col("match")

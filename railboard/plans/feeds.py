@@ -22,6 +22,7 @@ from railboard.operators import board as board_ops
 from railboard.operators import dimensions as dim_ops
 from railboard.operators import events as event_ops
 from railboard.sources import messages as msg
+from railboard.session import materialize
 from railboard.sources.tables import Landing
 
 
@@ -58,7 +59,10 @@ class _Feed:
 
     @cached_property
     def dims(self) -> dim_ops.Dimensions:
-        return dim_ops.build_dimensions(self.snapshots)
+        # The snapshots feed all three tables, and each table feeds several
+        # lookups, so the decoded, deduplicated snapshots are stored once and
+        # the small tables are folded from them inside each plan.
+        return dim_ops.build_dimensions(materialize(dim_ops.distinct_snapshots(self.snapshots), "snapshots"))
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -92,12 +96,20 @@ class MessageFeed(_Feed):
     def candidates(self) -> DataFrame:
         return event_ops.candidates_from_messages(self.decoded)
 
+    @cached_property
+    def stored_candidates(self) -> DataFrame:
+        # Parsing the message JSON is the dominant cost; the typed candidates
+        # (one per decoded message) are computed once and feed both the
+        # reference time and the events.
+        return materialize(self.candidates, "candidates")
+
     @cached_property
     def events(self) -> DataFrame:
-        return event_ops.dedupe_events(self.candidates)
+        return event_ops.dedupe_events(self.stored_candidates if self._as_of is None else self.candidates)
 
     def default_as_of(self):
-        return board_ops.max_instant_micros(self.decoded, "fetched_at")
+        # One candidate per decoded message, so this is the newest decoded fetch time.
+        return board_ops.max_instant_micros(self.stored_candidates, "fetched_at")
 
 
 class PollFeed(_Feed):
@@ -135,11 +147,11 @@ class CombinedFeed(_Feed):
     def events(self) -> DataFrame:
         # Batch ids of the two paths differ, so one dedup over the union equals
         # the union of the two deduplicated tables.
-        return event_ops.dedupe_events(self.polls.candidates.unionByName(self.messages.candidates))
+        return event_ops.dedupe_events(self.polls.candidates.unionByName(self.messages.stored_candidates))
 
     def default_as_of(self):
         times = self.landing.position_polls.select("fetched_at").unionByName(
-            self.messages.decoded.select("fetched_at")
+            self.messages.stored_candidates.select("fetched_at")
         )
         return board_ops.max_instant_micros(times, "fetched_at")
 

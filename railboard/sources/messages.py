@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railboard.functions import jsonpath as J
 from railboard.functions.times import parse_instant
+from railboard.sources.tables import spread_for_parsing
 
 REFERENCE_SOURCES = ("lines", "stations", "standard_routes")
 
@@ -58,50 +59,117 @@ def record_columns(record: Column) -> list[Column]:
     return out
 
 
-def _envelope(messages: DataFrame) -> DataFrame:
-    """Message columns, the parsed envelope ``_v`` and the common envelope fields."""
-    parsed = messages.select(*MESSAGE_KEY_COLUMNS, "value", J.parse("value").alias("_v"))
-    v = F.col("_v")
-    fetched_text = J.text_field(v, "fetched_at")
-    return parsed.select(
-        *MESSAGE_KEY_COLUMNS,
-        "value",
-        "_v",
-        J.int_field(v, "message_version").alias("message_version"),
-        J.text_field(v, "source_name").alias("source_name"),
-        J.text_field(v, "endpoint").alias("endpoint"),
-        F.try_variant_get(v, "$.request_params", "map<string,string>").alias("request_params"),
-        fetched_text.alias("_fetched_text"),
-        parse_instant(fetched_text).alias("fetched_at"),
-        J.text_field(v, "ingestion_batch_id").alias("ingestion_batch_id"),
-        J.int_field(v, "response_status").alias("response_status"),
-        J.int_field(v, "record_count").alias("record_count"),
-        J.text_field(v, "content_hash").alias("content_hash"),
-        J.text_field(v, "payload_kind").alias("payload_kind"),
+# Envelope schema for the fast path: every scalar is read as text (a JSON
+# number becomes its decimal text) and typed afterwards, so a quoted "12" and
+# a plain 12 read alike.  Rows the JSON reader cannot fit to this schema land
+# in ``_corrupt`` and are decoded again through the VARIANT path below.
+_RECORD_TEXT_SCHEMA = "struct<" + ",".join(f"{key}:string" for _, key, _ in RECORD_FIELDS) + ">"
+_ENVELOPE_TEXT_SCHEMA = ", ".join(
+    [
+        "message_version string",
+        "source_name string",
+        "endpoint string",
+        "request_params map<string,string>",
+        "fetched_at string",
+        "ingestion_batch_id string",
+        "response_status string",
+        "record_count string",
+        "content_hash string",
+        "payload_kind string",
+        "record_index string",
+        f"record {_RECORD_TEXT_SCHEMA}",
+        "response_body string",
+        "_corrupt string",
+    ]
+)
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def _typed_text(text: Column, kind: str) -> Column:
+    return J.integer_text(text) if kind == "int" else text
+
+
+def _pick(fast: Column, slow: Column) -> Column:
+    """The fast-path value for rows the JSON reader fitted, else the VARIANT-path value.
+
+    The VARIANT parse sits only in the second branch, so it runs only for the
+    rare rows that did not fit the schema.
+    """
+    return F.when(F.col("_j._corrupt").isNull(), fast).otherwise(slow)
+
+
+def _envelope(messages: DataFrame, spread: bool = True) -> DataFrame:
+    """Message columns plus typed envelope fields, record fields and body.
+
+    ``_bad_json`` is true when the value is not valid JSON at all.
+    """
+    source = spread_for_parsing(messages) if spread else messages
+    parsed = source.select(
+        *MESSAGE_KEY_COLUMNS, "value", F.from_json("value", _ENVELOPE_TEXT_SCHEMA, _JSON_OPTIONS).alias("_j")
+    )
+    slow = J.parse("value")
+    envelope_fields = [
+        ("message_version", "int"),
+        ("source_name", "string"),
+        ("endpoint", "string"),
+        ("fetched_at", "string"),
+        ("ingestion_batch_id", "string"),
+        ("response_status", "int"),
+        ("record_count", "int"),
+        ("content_hash", "string"),
+        ("payload_kind", "string"),
+        ("record_index", "int"),
+    ]
+    cols = []
+    for name, kind in envelope_fields:
+        fast = _typed_text(F.col(f"_j.{name}"), kind)
+        slower = J.int_field(slow, name) if kind == "int" else J.text_field(slow, name)
+        out_name = "_fetched_text" if name == "fetched_at" else name
+        cols.append(_pick(fast, slower).alias(out_name))
+    cols.append(
+        _pick(
+            F.col("_j.request_params"),
+            F.try_variant_get(slow, "$.request_params", "map<string,string>"),
+        ).alias("request_params")
+    )
+    slow_record = J.child(slow, "record")
+    for name, key, kind in RECORD_FIELDS:
+        fast = _typed_text(F.col(f"_j.record.{key}"), kind)
+        slower = J.int_field(slow_record, key) if kind == "int" else J.text_field(slow_record, key)
+        cols.append(_pick(fast, slower).alias(name))
+    cols.append(F.col("_j.response_body").alias("_fast_body"))
+    cols.append((F.col("_j._corrupt").isNotNull() & slow.isNull()).alias("_bad_json"))
+    cols.append(F.col("_j._corrupt").isNotNull().alias("_slow"))
+    typed = parsed.select(*MESSAGE_KEY_COLUMNS, "value", *cols)
+    # ``_task`` is a cheap non-deterministic column that every reject reason
+    # refers to (see ``_common_reason``).  A filter on a non-deterministic
+    # input cannot be pushed below the projection that makes it, so the reject
+    # filter stays above the single JSON parse; otherwise Catalyst would splice
+    # the parse into the filter and into each field and parse values repeatedly.
+    return typed.select(
+        "*", parse_instant(F.col("_fetched_text")).alias("fetched_at"), F.spark_partition_id().alias("_task")
     )
 
 
 def _common_reason() -> Column:
-    v = F.col("_v")
     return (
-        F.when(v.isNull(), F.lit("invalid JSON"))
-        .when(~J.is_object(v), F.lit("not a JSON object"))
-        .when(F.col("ingestion_batch_id").isNull(), F.lit("missing ingestion_batch_id"))
+        F.when(F.col("_bad_json"), F.lit("invalid JSON"))
+        .when(F.col("ingestion_batch_id").isNull(), F.lit("missing ingestion_batch_id or not an object"))
         .when(F.col("_fetched_text").isNull(), F.lit("missing fetched_at"))
         .when(F.col("fetched_at").isNull(), F.lit("unreadable fetched_at"))
+        .when(F.col("_task") < 0, F.lit("no task"))  # never true: ties the reason to the parse
     )
 
 
 def classify_position_messages(messages: DataFrame) -> DataFrame:
     """Every position message with its decoded columns and a ``reason`` (NULL if decodable)."""
     env = _envelope(messages)
-    record = J.child(F.col("_v"), "record")
     return env.select(
         *MESSAGE_KEY_COLUMNS,
         *ENVELOPE_COLUMNS,
         "value",
-        J.int_field(F.col("_v"), "record_index").alias("record_index"),
-        *record_columns(record),
+        "record_index",
+        *RECORD_COLUMNS,
         _common_reason().alias("reason"),
     )
 
@@ -119,9 +187,15 @@ def decode_position_messages(messages: DataFrame) -> DataFrame:
 
 
 def classify_snapshot_messages(messages: DataFrame) -> DataFrame:
-    """Every reference message with decoded columns, body variant ``_body`` and ``reason``."""
-    env = _envelope(messages)
-    body = J.child(F.col("_v"), "response_body")
+    """Every reference message with decoded columns, body variant ``_body`` and ``reason``.
+
+    Reference topics carry a handful of snapshots, so they are parsed where
+    they are read, without spreading.
+    """
+    env = _envelope(messages, spread=False)
+    body = F.when(
+        ~F.col("_slow"), J.parse(F.col("_fast_body"))
+    ).otherwise(J.child(J.parse("value"), "response_body"))
     with_body = env.select("*", body.alias("_body"))
     reason = F.coalesce(
         _common_reason(),
