@@ -127,30 +127,60 @@ def line_elements(snapshots: DataFrame) -> DataFrame:
     return _elements(snapshots, "lines", "Lines", LINE_FIELDS)
 
 
-def _fold_latest(elements: DataFrame, key: str, fields) -> DataFrame:
-    """Upsert fold: per key, the fields of its last occurrence in snapshot order."""
+# Order of an element across snapshots: the snapshot's fetch time and batch
+# id, then the element's place in its array.  Stored with each dimension row
+# so later loads can be folded in regardless of micro-batch boundaries.
+STATE_ORDER = ["applied_fetched_at", "source_batch_id", "applied_element_index"]
+
+
+def _state_rows(elements: DataFrame, fields) -> DataFrame:
     names = [name for name, _, _ in fields]
-    order = F.struct("fetched_at", "ingestion_batch_id", "element_index")
-    row = F.struct(*[F.col(n) for n in names], F.col("ingestion_batch_id").alias("source_batch_id"))
-    return (
-        elements.groupBy(key)
-        .agg(F.max_by(row, order).alias("r"))
-        .select(*[F.col(f"r.{n}").alias(n) for n in names], F.col("r.source_batch_id"))
+    return elements.select(
+        *names,
+        F.col("ingestion_batch_id").alias("source_batch_id"),
+        F.col("fetched_at").alias("applied_fetched_at"),
+        F.col("element_index").alias("applied_element_index"),
     )
 
 
-def station_dimension(snapshots: DataFrame) -> DataFrame:
-    """Stations table after folding every stations snapshot, oldest first."""
+def _fold_state(rows: DataFrame, key: str, fields) -> DataFrame:
+    """Upsert fold: per key, the row of its last occurrence in snapshot order."""
+    names = [name for name, _, _ in fields]
+    keep = [n for n in names if n != key] + STATE_ORDER
+    newest = F.max_by(F.struct(*keep), F.struct(*STATE_ORDER)).alias("r")
+    return rows.groupBy(key).agg(newest).select(
+        *[F.col(key) if n == key else F.col(f"r.{n}").alias(n) for n in names],
+        *[F.col(f"r.{c}").alias(c) for c in STATE_ORDER],
+    )
+
+
+def station_state(snapshots: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Station rows with their fold order, after applying ``snapshots`` on top of ``previous``."""
     elems = station_elements(distinct_snapshots(snapshots))
     kept = elems.where(F.col("station_code").isNotNull() & F.col("station_name").isNotNull())
-    return _fold_latest(kept, "station_code", STATION_FIELDS)
+    rows = _state_rows(kept, STATION_FIELDS)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*rows.columns))
+    return _fold_state(rows, "station_code", STATION_FIELDS)
+
+
+def line_state(snapshots: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Line rows with their fold order, after applying ``snapshots`` on top of ``previous``."""
+    elems = line_elements(distinct_snapshots(snapshots))
+    rows = _state_rows(elems.where(F.col("line_code").isNotNull()), LINE_FIELDS)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*rows.columns))
+    return _fold_state(rows, "line_code", LINE_FIELDS)
+
+
+def station_dimension(snapshots: DataFrame) -> DataFrame:
+    """Stations table after folding every stations snapshot, oldest first."""
+    return station_state(snapshots).select(*STATION_COLUMNS)
 
 
 def line_dimension(snapshots: DataFrame) -> DataFrame:
     """Lines table after folding every lines snapshot, oldest first."""
-    elems = line_elements(distinct_snapshots(snapshots))
-    kept = elems.where(F.col("line_code").isNotNull())
-    return _fold_latest(kept, "line_code", LINE_FIELDS)
+    return line_state(snapshots).select(*LINE_COLUMNS)
 
 
 def latest_snapshot_per_source(snapshots: DataFrame) -> DataFrame:
