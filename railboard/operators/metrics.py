@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from railboard.functions.times import round_half_away, seconds_between
 from railboard.operators.board import as_of_column
@@ -40,30 +41,44 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates()
 
 
-def _nearest_rank(values_col: str, p: float):
-    # Nearest rank k = ceil(p * n), at least 1, over the sorted non-negative values.
-    values = F.sort_array(F.filter(F.col(values_col), lambda x: x >= 0))
-    n = F.size(values)
-    k = F.greatest(F.ceil(F.lit(p) * n), F.lit(1))
-    return F.when(n > 0, F.element_at(values, k.cast("int"))).otherwise(F.lit(-1)).cast("int")
+def _nearest_rank(samples: DataFrame, value: str, p: float, out: str) -> DataFrame:
+    """Per run, the k-th smallest non-negative ``value`` with k = ceil(p * n), at least 1.
 
-
-def sample_percentiles(samples: DataFrame) -> DataFrame:
-    """Per run: distinct samples and nearest-rank P50 of P50s and P95 of P95s (-1 when none).
-
-    The value lists are per run (one benchmark run samples every 30 s), so
-    they are gathered per run and ranked in place.
+    Exact and distributed: samples are counted per (run, value) with a
+    partial aggregation, and the running count is taken over each run's
+    *distinct* values (a window whose size is the number of distinct values,
+    not the number of samples).  The answer is the first value whose running
+    count reaches k.
     """
-    per_run = distinct_samples(samples).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.collect_list("p50_seconds").alias("_p50s"),
-        F.collect_list("p95_seconds").alias("_p95s"),
-    )
-    return per_run.select(
+    kept = samples.where(F.col(value) >= 0)
+    counts = kept.groupBy("run_id", value).agg(F.count(F.lit(1)).alias("_c"))
+    per_run = Window.partitionBy("run_id")
+    upto = per_run.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
         "run_id",
-        "samples",
-        _nearest_rank("_p50s", 0.5).alias("freshness_p50_seconds"),
-        _nearest_rank("_p95s", 0.95).alias("freshness_p95_seconds"),
+        value,
+        F.sum("_c").over(upto).alias("_cum"),
+        F.sum("_c").over(per_run).alias("_n"),
+    )
+    k = F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1))
+    return ranked.where(F.col("_cum") >= k).groupBy("run_id").agg(F.min(value).cast("int").alias(out))
+
+
+def sample_percentiles(samples: DataFrame) -> DataFrame:
+    """Per run: distinct samples and nearest-rank P50 of P50s and P95 of P95s (-1 when none)."""
+    distinct = distinct_samples(samples)
+    runs = distinct.groupBy("run_id").agg(F.count(F.lit(1)).alias("samples"))
+    p50 = _nearest_rank(distinct, "p50_seconds", 0.5, "freshness_p50_seconds")
+    p95 = _nearest_rank(distinct, "p95_seconds", 0.95, "freshness_p95_seconds")
+    return (
+        runs.join(p50, "run_id", "left")
+        .join(p95, "run_id", "left")
+        .select(
+            "run_id",
+            "samples",
+            F.coalesce("freshness_p50_seconds", F.lit(-1)).alias("freshness_p50_seconds"),
+            F.coalesce("freshness_p95_seconds", F.lit(-1)).alias("freshness_p95_seconds"),
+        )
     )
 
 

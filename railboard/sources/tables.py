@@ -43,10 +43,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     otherwise be parsed by one task while the others idle; it is spread
     round-robin over the default parallelism first.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own split.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def table_path(folder: str, name: str) -> str:
