@@ -51,6 +51,7 @@ FEED_HEALTH = "feed_health"
 LINE_HISTORY = "line_history"
 FEED_HISTORY = "feed_history"
 CLOCK = "clock"
+FETCH_DATE = "fetch_date"
 
 
 @dataclass
@@ -132,11 +133,28 @@ def apply_positions(wh: Warehouse, candidates: DataFrame, load: int, fetch_times
     ``fetch_times`` (one ``fetched_at`` column) advances the feed's clock: the
     newest fetch time seen, which is the default reference time.
     """
-    batch_events = event_ops.dedupe_events(candidates)
+    # Copies of an event share its poll (the hash covers the batch id) and so
+    # its fetch time: stored events are partitioned by UTC fetch date and the
+    # anti-join also matches the date, letting Spark prune the stored events
+    # to the dates present in this load instead of reading all history.
+    batch_events = event_ops.dedupe_events(candidates).withColumn(FETCH_DATE, F.to_date("fetched_at"))
     stored = wh.loads(EVENTS, below=load)
-    new = batch_events if stored is None else event_ops.new_events(batch_events, stored)
-    wh.write_load(new, EVENTS, load)
-    written = wh.loads(EVENTS).where(F.col("load") == load).drop("load")
+    if stored is None:
+        new = batch_events
+    else:
+        # The load's fetch dates are a handful of values (bounded by the days
+        # the load spans), so they are read to the driver and become a static
+        # partition filter: only stored events of those dates are scanned.
+        dates = [r["d"] for r in fetch_times.select(F.to_date("fetched_at").alias("d")).distinct().collect()]
+        relevant = stored.where(F.col(FETCH_DATE).isin(dates)).select("event_hash", FETCH_DATE)
+        new = batch_events.join(relevant, ["event_hash", FETCH_DATE], "left_anti")
+    wh.write_load(new, EVENTS, load, partition_by=[FETCH_DATE])
+    stored_now = wh.loads(EVENTS)
+    if stored_now is None:
+        # Nothing stored yet and nothing new (an empty load writes no partition).
+        written = new.select(*event_ops.EVENT_COLUMNS).where(F.lit(False))
+    else:
+        written = stored_now.where(F.col("load") == load).select(*event_ops.EVENT_COLUMNS)
 
     previous = wh.current(LATEST, below=load)
     merged = written if previous is None else written.unionByName(previous.select(*event_ops.EVENT_COLUMNS))
@@ -157,7 +175,7 @@ def newest_fetch_micros(wh: Warehouse) -> int | None:
 
 def stored_events(wh: Warehouse) -> DataFrame | None:
     events = wh.loads(EVENTS)
-    return None if events is None else events.drop("load")
+    return None if events is None else events.select(*event_ops.EVENT_COLUMNS)
 
 
 # Board and feed health ------------------------------------------------------------
