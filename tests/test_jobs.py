@@ -80,3 +80,24 @@ def test_relational_round_trip(spark, tmp_path):
     relational.export_served_tables({"train_board": df}, url, relational.DERBY_PROPERTIES)
     back = relational.read_served_table(spark, url, "train_board", relational.DERBY_PROPERTIES)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([("T1", 3), ("T2", None)], key=repr)
+
+
+def test_strict_refresh_fails_on_rejected_elements(spark, tmp_path):
+    import pytest
+
+    from railboard.sources.messages import StrictModeError
+
+    b = LandingBuilder()
+    # A stations snapshot with a station that has no code, made up for the test.
+    b.reference_poll("stations", "s1", at(0), {"Stations": [{"Code": None, "Name": "Nowhere"}, {"Code": "A01", "Name": "Alpha"}]})
+    b.position_poll("p1", at(5), {"TrainPositions": [record("T1", 101)]})
+    land_dir = tmp_path / "landing"
+    land_dir.mkdir()
+    land = Landing(spark, b.write(spark, land_dir))
+    strict = refresh.RefreshSettings(strict=True)
+    with pytest.raises(StrictModeError):
+        refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "strict"), settings=strict)
+    board = refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "lenient"))
+    assert board.count() == 1
+    rejects = Warehouse(spark, str(tmp_path / "lenient")).loads(refresh.REFERENCE_REJECTS).collect()
+    assert [r["element_index"] for r in rejects] == [0]
