@@ -133,7 +133,3 @@ def raw_rows_from_messages(position_messages: DataFrame, reference_messages: Dat
     ref = raw_rows_from_snapshot_messages(msg.classify_snapshot_messages(reference_messages), base_url)
     return pos.unionByName(ref)
 
-
-def write_raw(raw: DataFrame, path: str, mode: str = "append") -> None:
-    """Append raw rows, one folder per source and, below it, per UTC month."""
-    raw.write.mode(mode).partitionBy("source_name", "fetch_month").parquet(path)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railboard.functions import rules
 from railboard.operators import board as board_ops
@@ -155,7 +154,3 @@ class CombinedFeed(_Feed):
         )
         return board_ops.max_instant_micros(times, "fetched_at")
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty frame with ``df``'s schema."""
-    return df.where(F.lit(False))

@@ -70,7 +70,3 @@ def live_line_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES, POSITION_MESSAGES], "live-history")
     return refresh.history_table(wh, refresh.LINE_HISTORY, ["window_start", "line_code"])
 
-
-def stream_events(warehouse_root: str, spark: SparkSession) -> DataFrame | None:
-    """The events table a stream has stored."""
-    return refresh.stored_events(Warehouse(spark, warehouse_root))
