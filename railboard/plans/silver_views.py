@@ -12,13 +12,23 @@ from railboard.sources import messages as msg
 from railboard.sources.tables import POLL_COLUMNS, Landing
 
 
-def decode_position_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every decodable position message as typed envelope and record columns."""
+def _check_strict(spark: SparkSession, folder: str, strict: bool) -> None:
+    if strict:
+        msg.raise_if_any(message_rejects(spark, folder), "landed messages")
+
+
+def decode_position_messages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every decodable position message as typed envelope and record columns.
+
+    With ``strict`` the job fails when any landed message cannot be decoded.
+    """
+    _check_strict(spark, folder, strict)
     return MessageFeed(spark, folder).decoded
 
 
-def decode_snapshot_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_snapshot_messages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Every decodable reference message as typed envelope columns and its whole body."""
+    _check_strict(spark, folder, strict)
     return MessageFeed(spark, folder).decoded_snapshots
 
 
@@ -28,8 +38,9 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return msg.message_rejects(land.position_messages, land.reference_messages)
 
 
-def message_events(spark: SparkSession, folder: str) -> DataFrame:
+def message_events(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Typed position events from the message path, one per event hash."""
+    _check_strict(spark, folder, strict)
     return MessageFeed(spark, folder).events
 
 

@@ -138,3 +138,24 @@ def test_latest_snapshot_can_be_a_failed_poll(spark, tmp_path):
     assert latest["lines"]["response_status"] == 503
     land = Landing(spark, folder)
     assert land.reference_polls.count() == 2
+
+
+def test_strict_decoding_fails_on_a_bad_message(spark, tmp_path):
+    import pytest
+
+    from railboard.sources.messages import StrictModeError
+
+    b = LandingBuilder()
+    b.position_poll_messages("p1", at(0), [record("T1", 1)])
+    folder_ok = tmp_path / "ok"
+    folder_ok.mkdir()
+    ok = b.write(spark, folder_ok)
+    assert silver_views.decode_position_messages(spark, ok, strict=True).count() == 1
+    # A truncated value, made up for the test.
+    b.raw_position_message('{"ingestion_batch_id":"p2","fetched_', "k", at(1))
+    folder_bad = tmp_path / "bad"
+    folder_bad.mkdir()
+    bad = b.write(spark, folder_bad)
+    with pytest.raises(StrictModeError):
+        silver_views.message_events(spark, bad, strict=True)
+    assert silver_views.message_events(spark, bad).count() == 1
