@@ -101,3 +101,31 @@ def ingest_throughput(samples: DataFrame) -> DataFrame:
         ).alias("silver_per_second"),
         F.col("last.lag_seconds").alias("end_lag_seconds"),
     )
+
+
+def feed_quality(candidates: DataFrame) -> DataFrame:
+    """Per UTC minute of fetch time: records, invalid records, duplicate copies and their rates.
+
+    ``candidates`` are position-event candidates (one per decoded record,
+    before dedup).  A duplicate is a candidate whose event hash already has
+    another candidate; copies share a poll, so the count per (minute, hash) is
+    exact.  Counting is two partial aggregations, never a per-minute list.
+    """
+    per_hash = candidates.groupBy(F.date_trunc("minute", "fetched_at").alias("window_start"), "event_hash").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~F.col("is_valid")).alias("_invalid"),
+    )
+    per_minute = per_hash.groupBy("window_start").agg(
+        F.sum("_n").alias("records"),
+        F.sum("_invalid").alias("invalid_records"),
+        F.sum(F.col("_n") - 1).alias("duplicate_records"),
+    )
+    return per_minute.select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+        "records",
+        "invalid_records",
+        "duplicate_records",
+        (F.col("invalid_records") / F.col("records")).alias("invalid_rate"),
+        (F.col("duplicate_records") / F.col("records")).alias("duplicate_rate"),
+    )

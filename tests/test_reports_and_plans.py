@@ -83,3 +83,33 @@ def test_board_plan_has_no_python_udf_or_cartesian_product():
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The latest event per train is a hash aggregation (partial, then final), not a window over all rows.
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+
+
+def test_feed_quality_counts_invalid_and_duplicate_records(spark, tmp_path):
+    import collections
+
+    from builders import LandingBuilder, at, record
+
+    from railboard.plans import gold_views
+    from railboard.plans.feeds import MessageFeed
+
+    b = LandingBuilder()
+    b.position_poll_messages("p1", at(0), [record("T1", 1), record("T1", 1, cars=6), record(None, 2)])
+    b.position_poll_messages("p2", at(70), [record("T2", None), record("T3", 3)])
+    topic, part, _, ts, key, value = b.position_messages[-1]
+    b.raw_position_message(value, key, ts)  # a redelivered copy
+    folder = b.write(spark, tmp_path)
+
+    got = {r["window_start"]: r for r in gold_views.feed_quality(spark, folder).collect()}
+    cands = MessageFeed(spark, folder).candidates.collect()
+    per_minute = collections.defaultdict(list)
+    for c in cands:
+        per_minute[c["fetched_at"].replace(second=0, microsecond=0)].append(c)
+    assert set(got) == set(per_minute)
+    for minute, rows in per_minute.items():
+        hashes = collections.Counter(r["event_hash"] for r in rows)
+        r = got[minute]
+        assert r["records"] == len(rows)
+        assert r["invalid_records"] == sum(1 for x in rows if not x["is_valid"])
+        assert r["duplicate_records"] == sum(n - 1 for n in hashes.values())
+    assert [got[m]["duplicate_records"] for m in sorted(got)] == [1, 1]
