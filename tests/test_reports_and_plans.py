@@ -70,17 +70,20 @@ def test_sample_percentiles_nearest_rank(spark):
     assert (r["samples"], r["freshness_p50_seconds"], r["freshness_p95_seconds"]) == (5, 7, 9)
 
 
-def test_board_plan_has_no_python_udf_or_cartesian_product():
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    feed = MessageFeed(spark, data_folder("sf0.001"), as_of=dt.datetime(2026, 3, 2, 11, 0))
+def _plan(df) -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):
-        feed.board.explain("formatted")
-    plan = buf.getvalue()
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_board_plan_has_no_python_udf_or_cartesian_product(spark):
+    feed = MessageFeed(spark, data_folder("sf0.001"), as_of=dt.datetime(2026, 3, 2, 11, 0))
+    plan = _plan(feed.board)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # No unpartitioned window or sort: nothing is gathered into a single partition.
+    assert "SinglePartition" not in plan
     # The latest event per train is a hash aggregation (partial, then final), not a window over all rows.
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
 
@@ -113,3 +116,14 @@ def test_feed_quality_counts_invalid_and_duplicate_records(spark, tmp_path):
         assert r["invalid_records"] == sum(1 for x in rows if not x["is_valid"])
         assert r["duplicate_records"] == sum(n - 1 for n in hashes.values())
     assert [got[m]["duplicate_records"] for m in sorted(got)] == [1, 1]
+
+
+def test_backfill_plans_stay_partitioned(spark):
+    from railboard.plans import gold_views
+
+    folder = data_folder("sf0.001")
+    for df in (gold_views.line_history_backfill(spark, folder), gold_views.feed_health_backfill(spark, folder)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "EvalPython" not in plan
