@@ -87,13 +87,18 @@ class FeedStreamSink:
         )
         raw_load = refresh.append_raw(wh, raw, load)
 
+        # Snapshots arrive rarely and positions often: each half runs only when
+        # the micro-batch carries it.  Readers take the newest version below a
+        # load, so a skipped table keeps its previous version.
         decoded_snapshots = snapshots.where(F.col("reason").isNull())
-        refresh.apply_reference(wh, dim_ops.snapshots_from_messages(decoded_snapshots), load, self.settings)
+        if not decoded_snapshots.isEmpty():
+            refresh.apply_reference(wh, dim_ops.snapshots_from_messages(decoded_snapshots), load, self.settings)
 
         decoded = positions.where(F.col("reason").isNull())
-        refresh.apply_positions(
-            wh, event_ops.candidates_from_messages(decoded), load, decoded.select("fetched_at")
-        )
+        if not decoded.isEmpty():
+            refresh.apply_positions(
+                wh, event_ops.candidates_from_messages(decoded), load, decoded.select("fetched_at")
+            )
         as_of = self._as_of(wh)
         board = refresh.rebuild_board(wh, load, as_of, self.settings)
         feed_health = refresh.apply_feed_state(wh, raw_load, load, as_of, self.settings)
