@@ -27,9 +27,14 @@ def run_feed_stream(
     settings: refresh.RefreshSettings | None = None,
     available_now: bool = True,
     query_name: str | None = None,
+    skip_empty: bool = True,
 ):
-    """Start the stream; with ``available_now`` wait until everything available is applied."""
-    sink = FeedStreamSink(warehouse_root, as_of=as_of, settings=settings)
+    """Start the stream; with ``available_now`` wait until everything available is applied.
+
+    ``skip_empty=False`` refreshes the board and feed health even after an
+    empty micro-batch (as the reference stream does, so freshness moves on).
+    """
+    sink = FeedStreamSink(warehouse_root, as_of=as_of, settings=settings, skip_empty=skip_empty)
     writer = (
         messages.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_location)
@@ -42,13 +47,15 @@ def run_feed_stream(
     return writer.start()
 
 
-def _run_over_folder(spark: SparkSession, folder: str, tables: list[str], label: str) -> Warehouse:
+def _run_over_folder(
+    spark: SparkSession, folder: str, tables: list[str], label: str, skip_empty: bool = True
+) -> Warehouse:
     run = new_run_dir(spark, label)
     streams = [file_message_stream(spark, folder, table_path("", t).lstrip("/")) for t in tables]
     messages = streams[0]
     for other in streams[1:]:
         messages = messages.unionByName(other)
-    run_feed_stream(messages, f"{run}/warehouse", f"{run}/checkpoint")
+    run_feed_stream(messages, f"{run}/warehouse", f"{run}/checkpoint", skip_empty=skip_empty)
     return Warehouse(spark, f"{run}/warehouse")
 
 
@@ -60,7 +67,7 @@ def position_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream reference snapshot messages; return the final route table."""
-    wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES], "reference-stream")
+    wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES], "reference-stream", skip_empty=False)
     routes = wh.current(refresh.ROUTES)
     return routes.select("line_code", "track_num", "seq_num", "circuit_id", "station_code", "source_batch_id")
 
