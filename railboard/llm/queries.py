@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import substring_dedup
+from railboard.llm import substring_dedup, suffix_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -17,3 +17,11 @@ def substring_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return substring_dedup.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def suffix_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document how many of its bytes stand earlier in the corpus, and a digest of the rest."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    digest = F.sha2(F.coalesce("text", F.lit(b"")), 256)
+    out = suffix_dedup.remove_repeated_strings(docs)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"))
