@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import substring_dedup, suffix_dedup
+from railboard.llm import jaccard_join, substring_dedup, suffix_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -25,3 +25,9 @@ def suffix_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit(b"")), 256)
     out = suffix_dedup.remove_repeated_strings(docs)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"))
+
+
+def jaccard_join_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document: four-word shingles, similarity of 0.85 or more."""
+    docs = _read(spark, folder, "documents")
+    return jaccard_join.near_duplicate_groups(docs, width=4, percent=85).withColumnRenamed("id", "doc_id")
