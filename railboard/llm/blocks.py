@@ -62,6 +62,15 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([raw, np.zeros(8, np.uint8)]), at - at[0]
 
 
+def slices(batch: pa.RecordBatch, text_col: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of batch in parts of about size bytes of text; a longer text is a part by itself."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(total // size)) + 1
+    for lo, hi in zip([0, *edges], [*edges, len(total)], strict=True):
+        if hi > lo:
+            yield batch.slice(lo, hi - lo)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, without a copy."""
     return np.ndarray((len(data) - 7,), "<u8", buffer=data, strides=(1,))

@@ -19,6 +19,8 @@ fewer words than an n-gram counts as one shorter n-gram; rows with equal ids cou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,13 +44,14 @@ def near_duplicate_groups(
     dealt = b.in_blocks(docs.select(id_col, text_col), id_col, text_col, shards)
     grouped = dealt.groupBy("block")
 
-    def digests(table: pa.Table) -> pa.Table:
-        table = b.in_order(table)
-        grams, offsets = ngram_sets(table["text"], width)
-        sums = [_sums(x, offsets).view(np.int64) for x in (grams, b.mix(grams))]
-        return pa.table({"block": table["block"], "id": table["id"], "n": np.diff(offsets), "d1": sums[0], "d2": sums[1]})
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in b.slices(batch, "text"):
+                grams, offsets = ngram_sets(pa.chunked_array([part["text"]]), width)
+                sums = [_sums(x, offsets).view(np.int64) for x in (grams, b.mix(grams))]
+                yield pa.record_batch([part["block"], part["id"], pa.array(np.diff(offsets)), *map(pa.array, sums)], ["block", "id", "n", "d1", "d2"])
 
-    sets = saved(grouped.applyInArrow(digests, "block int, id long, n long, d1 long, d2 long"))
+    sets = saved(dealt.mapInArrow(digests, "block int, id long, n long, d1 long, d2 long"))
     first = sets.where("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     classes = saved(sets.join(first, ["n", "d1", "d2"], "left").select("block", "id", "n", F.coalesce("first", "id").alias("first")))
     copies = classes.where("id <> first or id is null").select(

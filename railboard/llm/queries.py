@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import jaccard_join, substring_dedup, suffix_dedup
+from railboard.llm import decontamination, jaccard_join, language_id, mixing, substring_dedup, suffix_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,3 +31,30 @@ def jaccard_join_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document: four-word shingles, similarity of 0.85 or more."""
     docs = _read(spark, folder, "documents")
     return jaccard_join.near_duplicate_groups(docs, width=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document how much of it stands in the benchmark, and a digest of the items it repeats."""
+    out = decontamination.find_leaks(_read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "benchmark"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return out.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of all documents that language profiles never learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by profiles of the documents that aren't held out."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    profiles = language_id.learn_profiles(docs.where(~held_out()))
+    out = language_id.identify(docs.select("doc_id", "text"), profiles)
+    return out.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    return mixing.mix_sources(_read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
