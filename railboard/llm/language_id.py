@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railboard.llm.blocks import slices
+
 PROFILE = 400
 UNKNOWN = "und"
 #: Bits of a code point; three of them fit into one number.
 POINT = 21
+#: Bytes of text whose n-grams are counted at a time.
+SLICE = 1_000_000
 
 
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[int]]:
@@ -33,13 +37,15 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
-            lang = batch["lang"].dictionary_encode()
-            codes = lang.indices.to_numpy(zero_copy_only=False)
-            for k, name in enumerate(lang.dictionary.to_pylist()):
-                texts = batch["text"].filter(pa.array(codes == k)).to_pylist()
-                grams, counts = np.unique(np.concatenate([ngrams(x, letters) for x in texts]), return_counts=True)
-                yield pa.record_batch({"lang": pa.array([name] * len(grams)), "gram": grams.view(np.int64), "n": counts.astype(np.int64)})
+        total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for part in (x for batch in batches for x in slices(batch, "text", SLICE)):
+            langs = np.array(part["lang"].to_pylist(), object)
+            for name in set(langs):
+                texts = part["text"].filter(pa.array(langs == name)).to_pylist()
+                new = np.unique(np.concatenate([ngrams(x, letters) for x in texts]), return_counts=True)
+                total[name] = _added(total[name], new) if name in total else new
+        for name, (grams, counts) in total.items():
+            yield pa.record_batch({"lang": pa.array([name] * len(grams)), "gram": grams.view(np.int64), "n": counts.astype(np.int64)})
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     total = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -74,15 +80,21 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
-        for batch in batches:
-            found = [predict(x.as_py(), letters) for x in batch[text_col]]
+        for part in (x for batch in batches for x in slices(batch, text_col)):
+            found = [predict(x.as_py(), letters) for x in part[text_col]]
             langs, scores = ([x[k] for x in found] for k in range(2))
-            yield batch.append_column("lang_pred", pa.array(langs, pa.string())).append_column("score", pa.array(scores, pa.float64()))
+            yield part.append_column("lang_pred", pa.array(langs, pa.string())).append_column("score", pa.array(scores, pa.float64()))
 
     more = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return docs.mapInArrow(run, T.StructType([*docs.schema, *more]))
 
 
+def _added(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of both and the sums of their counts."""
+    grams, at = np.unique(np.concatenate([one[0], two[0]]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([one[1], two[1]]), len(grams)).astype(np.int64)
+
+
 def letter_table() -> np.ndarray:
     """For each code point itself if it is a letter, else a space."""
     return np.array([k if chr(k).isalpha() else 32 for k in range(0x110000)], np.uint32)
