@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import decontamination, jaccard_join, language_id, mixing, substring_dedup, suffix_dedup
+from railboard.llm import decontamination, html_text, jaccard_join, language_id, mixing, quality_classifier, quality_rules, substring_dedup, suffix_dedup, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +58,31 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     return mixing.mix_sources(_read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    out = quality_rules.judge(_read(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained quality score of each document, and whether it is kept."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    out = quality_classifier.score(docs, quality_classifier.train(docs))
+    return out.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of each page's URL; pages labelled as poor or toxic teach the learnt rules."""
+    labels = _read(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.expr("quality = 0 or toxic = 1").alias("bad"))
+    return url_filter.judge(_read(spark, folder, "pages"), labels, URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    out = html_text.main_text(_read(spark, folder, "pages"), html_text.train())
+    return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
