@@ -46,8 +46,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             around = {x for _, names in opened for x in names}
             size = len(text)
-            own = {f"own:{opened[-1][0]}" if opened else "own:", f"size:{min(size.bit_length(), 9)}"}
-            own |= {"links"} if 2 * linked[1] > size else set()
+            own = {"long" if size > 80 else "short", "links" if 2 * linked[1] > size else "plain"}
             out.append((text, frozenset(around | own)))
         parts.clear()
         linked[:] = [0, 0]
@@ -113,7 +112,7 @@ def labelled_pages() -> Iterator[tuple[str, list[int]]]:
         text = (short, long)[k % 2]
         inside = (f"<p>{text}</p><p><a href='#'>{short}</a></p>", f"<ul><li>{short}</li><li><a href='#'>{short}</a></li></ul>", f"{text}<div>{short}</div>")
         around = element(junk, inside[(k + len(main)) % 3])
-        article = f"<h1>{short}</h1><p>{long}</p><p>{short}</p><ul><li>{short}</ul>"
+        article = f"<h1>{short}</h1><p>{long}</p><p>{short}</p>" + (f"<ul><li>{short}</ul>" if k % 3 == 0 else f"<p>{short}")
         yield around + element(main, article) + element(other, long), [0, 0, 1, 1, 1, 1, 0]
         yield element(other, text) + element(main, f"{article}{around}<p>{long}</p>") + element(junk, text), [0, 1, 1, 1, 1, 0, 0, 1, 0]
 

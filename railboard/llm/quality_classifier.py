@@ -49,8 +49,10 @@ def features(texts: pa.ChunkedArray) -> np.ndarray:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE, rounds: int = 300) -> np.ndarray:
     """The weights of the scorer, the constant last."""
-    judged = quality_rules.judge(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    some = judged.orderBy(F.xxhash64("id"), "id").limit(sample).select("text", "p_good").toArrow()
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = quality_rules.estimate(quality_rules.measure(docs), quality_rules.votes())
+    some = docs.orderBy(F.xxhash64("id"), "id").limit(sample)
+    some = quality_rules.judge(some, known=known).select("text", "p_good").toArrow()
     weights = np.zeros(BUCKETS + 1)
     if some.num_rows:
         x = np.hstack([features(some["text"]), np.ones((some.num_rows, 1))])

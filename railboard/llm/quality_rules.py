@@ -114,12 +114,15 @@ def _log_likelihood(share: float, rates: dict[str, float], row) -> float:
     return log(share) + sum(log(rate if row[k] else 1 - rate) for k, rate in rates.items() if row[k] is not None)
 
 
-def judge(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """docs with the measures, p_good, and kept: not base_failed, and good with a probability of least or more."""
+def judge(docs: DataFrame, text_col: str = "text", least: float = 0.5, known: Estimates | None = None) -> DataFrame:
+    """docs with the measures, p_good, and kept: not base_failed, and good with a probability of least or more.
+
+    known: estimates from other documents; without them, docs give their own.
+    """
     measured = measure(docs.drop("p_good", "kept"), text_col)
     rules = votes()
     likely = {}
-    for kind, (share, rates) in estimate(measured, rules).items():
+    for kind, (share, rates) in (known or estimate(measured, rules)).items():
         one = F.lit(log(share))
         for k, rate in rates.items():
             one += F.when(rules[k] == 1, log(rate)).when(rules[k] == 0, log(1 - rate)).otherwise(0.0)

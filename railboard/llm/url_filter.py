@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BAD = "label:bad"
 SUPPORT = 0.001
-CONFIDENCE = 0.5
+CONFIDENCE = 0.7
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
