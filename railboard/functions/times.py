@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: seconds required, fraction of 1 to 6 digits, then `Z`, a
 # numeric offset, or nothing (meaning UTC).
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_SHORT_ZONE = r"(T.*[+-]\d{2})(\d{2})?$"
 
 
 def parse_instant(text: Column) -> Column:
@@ -17,7 +18,10 @@ def parse_instant(text: Column) -> Column:
     Text without a zone is taken as UTC by appending ``Z`` before parsing, so
     the result does not depend on the session time zone.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    minutes = F.regexp_extract(text, _SHORT_ZONE, 2)
+    hours = F.when(minutes == "", text).otherwise(F.regexp_replace(text, r"\d{2}$", ""))
+    full = F.concat(hours, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes))
+    zoned = F.when(text.rlike(_HAS_ZONE), text).when(text.rlike(_SHORT_ZONE), full).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_ISO_INSTANT), F.try_to_timestamp(zoned))
 
 

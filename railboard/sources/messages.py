@@ -82,7 +82,7 @@ _ENVELOPE_TEXT_SCHEMA = ", ".join(
         "_corrupt string",
     ]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def _typed_text(text: Column, kind: str) -> Column:

@@ -51,7 +51,7 @@ def _run_over_folder(
     spark: SparkSession, folder: str, tables: list[str], label: str, skip_empty: bool = True
 ) -> Warehouse:
     run = new_run_dir(spark, label)
-    streams = [file_message_stream(spark, folder, table_path("", t).lstrip("/")) for t in tables]
+    streams = [file_message_stream(spark, table_path(folder, t)) for t in tables]
     messages = streams[0]
     for other in streams[1:]:
         messages = messages.unionByName(other)

@@ -48,15 +48,14 @@ def kafka_message_stream(
     )
 
 
-def file_message_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Landed messages as a stream: each Parquet file in ``folder`` (matching
-    ``file_pattern`` when given) is read once, oldest first."""
+def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed messages as a stream: each Parquet file of the table at ``path`` is read once, oldest first.
+
+    The table may be one file or a folder of part files.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a folder or a pattern; as a pattern the path may also name a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
