@@ -51,11 +51,13 @@ def kafka_message_stream(
 def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed messages as a stream: each Parquet file of the table at ``path`` is read once, oldest first.
 
-    The table may be one file or a folder of part files.
+    The table may be one file or a folder of part files; ``path`` may also be a pattern.
     """
     use_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A stream takes a folder or a pattern; as a pattern the path may also name a single file.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if not set(path) & set("*?[{"):
+        # A stream takes a folder or a pattern; as a pattern the path may also name a single file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

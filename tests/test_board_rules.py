@@ -4,7 +4,7 @@ from builders import LINES, STATIONS, LandingBuilder, at, record, routes
 
 from railboard.plans import board_views, silver_views
 
-ROUTE_BETWEEN = routes(("RD", 1, [(1, 101, "A01"), (2, 102, None), (3, 103, "A02"), (4, 104, "A03")]))
+ROUTE_BETWEEN = routes(("ZU", 1, [(1, 101, "HQ1"), (2, 102, None), (3, 103, "MX2"), (4, 104, "PT3")]))
 
 
 def landing(spark, tmp_path, positions, route_body=ROUTE_BETWEEN, lines=LINES, stations=STATIONS):
@@ -21,30 +21,22 @@ def board_by_train(spark, folder):
     return {r["train_id"]: r for r in board_views.train_board(spark, folder).collect()}
 
 
-def test_between_and_at(spark, tmp_path):
-    folder = landing(spark, tmp_path, [[record("T1", 102), record("T2", 101)]])
-    board = board_by_train(spark, folder)
-    assert board["T1"]["current_location"] == "Between Alpha and Beta"
-    assert (board["T1"]["current_station_code"], board["T1"]["next_station_code"]) == ("A01", "A02")
-    assert board["T2"]["current_location"] == "At Alpha"
-    assert board["T2"]["next_station_name"] == "Beta"
+def test_a_train_moves_along_its_line(spark, tmp_path):
+    """Two polls of one train, on a line with a long gap before its last station."""
+    body = routes(("ZU", 2, [(4, 31, "PT3"), (9, 32, None), (11, 33, None), (20, 34, "HQ1")]))
+    first = landing(spark, tmp_path / "first", [[record("K58", 31, direction=2, dest="HQ1")]], route_body=body)
+    then = [[record("K58", 31, direction=2, dest="HQ1")], [record("K58", 33, direction=2, dest="HQ1")]]
+    second = landing(spark, tmp_path / "second", then, route_body=body)
+    before, after = (board_by_train(spark, folder)["K58"] for folder in (first, second))
+    assert (before["current_location"], after["current_location"]) == ("At Pottery Hill", "Between Pottery Hill and Harbour Quay")
+    assert after["next_station_code"] == "HQ1" and after["origin_station_code"] == "MX2"
 
 
-def test_assigned_and_unassigned_trains(spark, tmp_path):
-    folder = landing(
-        spark,
-        tmp_path,
-        [[record("T1", 101, dest="A02"), record("T2", 999, line=None, direction=2, dest=None, service="NoPassengers", cars=6)]],
-        route_body=routes(("RD", 1, [(1, 101, "A01"), (2, 102, "A02")])),
-    )
-    board = board_by_train(spark, folder)
-    t1, t2 = board["T1"], board["T2"]
-    assert (t1["line_code"], t1["line_name"], t1["current_location"]) == ("RD", "Red", "At Alpha")
-    assert (t1["origin_station_name"], t1["destination_station_name"]) == ("Alpha", "Beta")
-    assert t1["direction_label"] == "Northbound / Eastbound"
-    assert (t2["line_code"], t2["line_name"]) == ("UNASSIGNED", "Unassigned / Non-Revenue")
-    assert t2["direction_label"] == "Southbound / Westbound"
-    assert t2["current_location"] == "Location unavailable"
+def test_a_depot_train_has_defaults(spark, tmp_path):
+    depot = record("W7", 4444, line=None, direction=None, dest=None, service="NoPassengers")
+    row = board_by_train(spark, landing(spark, tmp_path, [[depot]]))["W7"]
+    assert (row["line_code"], row["current_location"]) == ("UNASSIGNED", "Location unavailable")
+    assert row["origin_station_name"] is None and row["next_station_code"] is None
 
 
 def test_fallback_uses_any_track_but_never_a_null_direction(spark, tmp_path):
@@ -57,37 +49,37 @@ def test_fallback_uses_any_track_but_never_a_null_direction(spark, tmp_path):
     assert kinds == {"D2": "fallback", "D0": "fallback", "DN": None}
     board = board_by_train(spark, folder)
     assert board["DN"]["current_location"] == "Location unavailable"
-    assert board["D2"]["current_location"] == "At Alpha"
+    assert board["D2"]["current_location"] == "At Harbour Quay"
 
 
 def test_one_circuit_at_two_sequence_numbers_gives_one_row_at_the_lower(spark, tmp_path):
-    body = routes(("RD", 1, [(1, 101, "A01"), (2, 102, None), (5, 102, None), (6, 103, "A02")]))
+    body = routes(("ZU", 1, [(1, 101, "HQ1"), (2, 102, None), (5, 102, None), (6, 103, "MX2")]))
     folder = landing(spark, tmp_path, [[record("T1", 102)]], route_body=body)
     rows = board_views.circuit_match(spark, folder).collect()
     assert len(rows) == 1 and rows[0]["seq_num"] == 2
 
 
 def test_approaching_and_past_the_last_station(spark, tmp_path):
-    body = routes(("RD", 1, [(1, 100, None), (2, 101, "A01"), (3, 102, None)]))
+    body = routes(("ZU", 1, [(1, 100, None), (2, 101, "HQ1"), (3, 102, None)]))
     folder = landing(spark, tmp_path, [[record("BEFORE", 100), record("AFTER", 102)]], route_body=body)
     board = board_by_train(spark, folder)
-    assert board["BEFORE"]["current_location"] == "Approaching Alpha"
+    assert board["BEFORE"]["current_location"] == "Approaching Harbour Quay"
     assert board["AFTER"]["current_location"] == "Location unavailable"
-    assert board["AFTER"]["current_station_code"] == "A01"
-    assert board["AFTER"]["current_station_name"] == "Alpha"
+    assert board["AFTER"]["current_station_code"] == "HQ1"
+    assert board["AFTER"]["current_station_name"] == "Harbour Quay"
 
 
 def test_unknown_station_at_circuit_with_known_next(spark, tmp_path):
-    body = routes(("RD", 1, [(1, 101, "ZZZ"), (2, 102, "A02")]))
+    body = routes(("ZU", 1, [(1, 101, "ZZZ"), (2, 102, "MX2")]))
     folder = landing(spark, tmp_path, [[record("T1", 101)]], route_body=body)
-    assert board_by_train(spark, folder)["T1"]["current_location"] == "Approaching Beta"
+    assert board_by_train(spark, folder)["T1"]["current_location"] == "Approaching Maxwell Cross"
 
 
 def test_unknown_line_keeps_code_and_null_start_origin(spark, tmp_path):
     lines = {
         "Lines": [
-            {"LineCode": "RD", "DisplayName": "Red", "StartStationCode": "A01", "EndStationCode": "A02"},
-            {"LineCode": "NS", "DisplayName": "No start", "StartStationCode": None, "EndStationCode": "A03"},
+            {"LineCode": "ZU", "DisplayName": "Zuri", "StartStationCode": "HQ1", "EndStationCode": "MX2"},
+            {"LineCode": "NS", "DisplayName": "No start", "StartStationCode": None, "EndStationCode": "PT3"},
         ]
     }
     folder = landing(
@@ -95,7 +87,7 @@ def test_unknown_line_keeps_code_and_null_start_origin(spark, tmp_path):
     )
     board = board_by_train(spark, folder)
     assert (board["X"]["line_code"], board["X"]["line_name"]) == ("XX", "Unassigned / Non-Revenue")
-    assert board["N"]["origin_station_code"] == "A03"
+    assert board["N"]["origin_station_code"] == "PT3"
 
 
 def test_newer_invalid_event_does_not_hide_older_valid_one(spark, tmp_path):
@@ -119,10 +111,10 @@ def test_dedup_keeps_first_of_records_differing_only_in_car_count(spark, tmp_pat
 
 
 def test_route_neighbours_break_sequence_ties_by_circuit(spark, tmp_path):
-    body = routes(("RD", 1, [(1, 101, "A01"), (2, 201, "A02"), (2, 202, "A03"), (3, 301, None)]))
+    body = routes(("ZU", 1, [(1, 101, "HQ1"), (2, 201, "MX2"), (2, 202, "PT3"), (3, 301, None)]))
     folder = landing(spark, tmp_path, [[record("T1", 101)]], route_body=body)
     rows = {(r["seq_num"], r["circuit_id"]): r for r in board_views.route_neighbours(spark, folder).collect()}
-    assert rows[(1, 101)]["next_station_code"] == "A02"
-    assert rows[(3, 301)]["previous_station_code"] == "A03"
-    assert rows[(2, 201)]["previous_station_code"] == "A03"
+    assert rows[(1, 101)]["next_station_code"] == "MX2"
+    assert rows[(3, 301)]["previous_station_code"] == "PT3"
+    assert rows[(2, 201)]["previous_station_code"] == "PT3"
     assert rows[(3, 301)]["next_station_code"] is None

@@ -45,13 +45,13 @@ def test_record_counts_and_fingerprints(spark, tmp_path):
     b.position_poll("b", at(10), {"TrainPositions": []})
     b.position_poll("c", at(20), {"TrainPositions": None})
     b.position_poll("d", at(30), {"statusCode": 503}, status=503)
-    b.reference_poll("lines", "e", at(0), '{"Lines": [{"LineCode": "RD", "DisplayName": "Red"}]}')
-    b.reference_poll("lines", "f", at(1), '{"Lines":[{"DisplayName":"Red","LineCode":"RD"}]}')
+    b.reference_poll("lines", "e", at(0), '{"Lines": [{"LineCode": "ZU", "DisplayName": "Zuri"}]}')
+    b.reference_poll("lines", "f", at(1), '{"Lines":[{"DisplayName":"Zuri","LineCode":"ZU"}]}')
     folder = b.write(spark, tmp_path)
     counts = {r["ingestion_batch_id"]: r["record_count"] for r in poll_views.poll_record_counts(spark, folder).collect()}
     assert counts == {"a": 2, "b": 0, "c": None, "d": None, "e": 1, "f": 1}
     hashes = {r["ingestion_batch_id"]: r["content_hash"] for r in poll_views.poll_fingerprints(spark, folder).collect()}
-    assert hashes["e"] == hashes["f"] == "87bcb65b6eff9ed8d56da9d3ad73957e410134009c0f5b625cf65678f6330917"
+    assert hashes["e"] == hashes["f"] == "a7c9023d27339a3642b77f8db7b5dc0b109ec37db5a8c1779dd35264477bb995"
 
 
 def test_fan_out_keys_and_snapshot_messages(spark, tmp_path):
@@ -59,13 +59,13 @@ def test_fan_out_keys_and_snapshot_messages(spark, tmp_path):
     b.position_poll(
         "batch-1",
         at(0),
-        {"TrainPositions": [record("336", 1, number="407", line="BL"), record(None, 2), record("", 3)]},
+        {"TrainPositions": [record("K58", 1, number="912", line="ZU"), record(None, 2), record("", 3)]},
     )
     b.reference_poll("stations", "batch-1", at(0), STATIONS)
     folder = b.write(spark, tmp_path)
     fan = poll_views.fan_out_positions(spark, folder).orderBy("record_index").collect()
     assert [(r["key"], r["record_index"], r["record_count"]) for r in fan] == [
-        ("336", 0, 3),
+        ("K58", 0, 3),
         ("batch-1", 1, 3),
         ("batch-1", 2, 3),
     ]
@@ -102,26 +102,26 @@ def test_stations_survive_and_null_fields_overwrite(spark, tmp_path):
         "stations",
         "s2",
         at(10),
-        {"Stations": [{"Code": "A01", "Name": "Alpha Renamed"}, {"Code": "A02", "Name": "Beta", "Lat": None}]},
+        {"Stations": [{"Code": "HQ1", "Name": "Harbour Quay Renamed"}, {"Code": "MX2", "Name": "Maxwell Cross", "Lat": None}]},
     )
     b.reference_poll("stations", "s3", at(20), {"statusCode": 503}, status=503)
     b.reference_poll("stations", "s4", at(30), {"Stations": [{"Code": None, "Name": "No code"}, {"Code": "A09", "Name": None}]})
     folder = b.write(spark, tmp_path)
     stations = {r["station_code"]: r for r in silver_views.station_dimension(spark, folder).collect()}
-    assert set(stations) == {"A01", "A02", "A03"}
-    assert stations["A01"]["station_name"] == "Alpha Renamed"
-    assert stations["A03"]["source_batch_id"] == "s1"
+    assert set(stations) == {"HQ1", "MX2", "PT3"}
+    assert stations["HQ1"]["station_name"] == "Harbour Quay Renamed"
+    assert stations["PT3"]["source_batch_id"] == "s1"
     rejects = silver_views.reference_rejects(spark, folder).collect()
     assert sorted(r["element_index"] for r in rejects) == [0, 1]
 
 
 def test_routes_are_wiped_by_an_empty_newest_snapshot(spark, tmp_path):
     b = LandingBuilder()
-    b.reference_poll("standard_routes", "r1", at(0), routes(("RD", 1, [(1, 101, "A01"), (1, 101, "A02")])))
+    b.reference_poll("standard_routes", "r1", at(0), routes(("ZU", 1, [(1, 101, "HQ1"), (1, 101, "MX2")])))
     folder_one = tmp_path / "one"
     folder_one.mkdir()
     kept = silver_views.route_circuits(spark, b.write(spark, folder_one)).collect()
-    assert [(r["circuit_id"], r["station_code"]) for r in kept] == [(101, "A02")]  # last duplicate wins
+    assert [(r["circuit_id"], r["station_code"]) for r in kept] == [(101, "MX2")]  # last duplicate wins
     b.reference_poll("standard_routes", "r2", at(10), {"StandardRoutes": []})
     folder_two = tmp_path / "two"
     folder_two.mkdir()

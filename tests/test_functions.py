@@ -24,22 +24,22 @@ def test_event_hash_matches_known_vectors(spark):
 
 def test_event_hash_separates_null_from_empty(spark):
     df = spark.createDataFrame(
-        [("batch-1", "train-1", None), ("batch-1", "train-1", ""), ("batch-1", "train-2", None)],
+        [("poll-7f", "K58", None), ("poll-7f", "K58", ""), ("poll-7f", "W7", None)],
         "b string, t string, z string",
     )
     hashes = [r["h"] for r in df.select(rules.event_hash(F.col("b"), F.col("t"), F.col("z")).alias("h")).collect()]
-    assert hashes[0] == "b69d1ca474a50bb95033fc54fa35a55ad7f8bc793ff49392485608008629b0da"
-    assert hashes[1] == "1d5395aab8189fc160a1d0eb0dccd4da791520ff916808dcaa34fac278e1fcc2"
+    assert hashes[0] == "fb5e468a11a1abf577f5a50d2c5c55946ef61798eff85ed4292806ef60e43c94"
+    assert hashes[1] == "d24f8027b012fb4eec419d02c5564344405657c698d98bff0257cde41fa058ab"
     assert len(set(hashes)) == 3
 
 
 def test_content_hash_ignores_key_order_and_spacing(spark):
     df = spark.createDataFrame(
-        [('{"Lines":[{"LineCode":"RD","DisplayName":"Red"}]}',), ('{ "Lines": [ {"DisplayName": "Red", "LineCode": "RD"} ] }',)],
+        [('{"Lines":[{"LineCode":"ZU","DisplayName":"Zuri"}]}',), ('{ "Lines": [ {"DisplayName": "Zuri", "LineCode": "ZU"} ] }',)],
         "p string",
     )
     hashes = {r["h"] for r in df.select(J.content_hash("p").alias("h")).collect()}
-    assert hashes == {"87bcb65b6eff9ed8d56da9d3ad73957e410134009c0f5b625cf65678f6330917"}
+    assert hashes == {"a7c9023d27339a3642b77f8db7b5dc0b109ec37db5a8c1779dd35264477bb995"}
 
 
 def test_validation_order_and_edge_values(spark):

@@ -19,12 +19,12 @@ def busy_landing(spark, tmp_path):
     b = LandingBuilder()
     b.snapshot_message("stations", "s1", at(-100), STATIONS)
     b.snapshot_message("lines", "l1", at(-100), LINES)
-    b.snapshot_message("standard_routes", "r1", at(-100), routes(("RD", 1, [(1, 101, "A01"), (2, 102, None), (3, 103, "A02")])))
+    b.snapshot_message("standard_routes", "r1", at(-100), routes(("ZU", 1, [(1, 101, "HQ1"), (2, 102, None), (3, 103, "MX2")])))
     # Polls every 20 s for 4 minutes; T2 goes silent after the first minute.
     for i in range(12):
         recs = [record("T1", 101 + i % 3, service="Normal" if i % 2 else "NoPassengers")]
         if i < 3:
-            recs.append(record("T2", 102, line="RD" if i else None))
+            recs.append(record("T2", 102, line="ZU" if i else None))
         b.position_poll_messages(f"poll-{i:02d}", at(20 * i + 1), recs)
     # A late message: stored under its own (older) poll time.
     b.position_poll_messages("poll-late", at(35), [record("T3", 103)])

@@ -13,7 +13,7 @@ from railboard.sources.tables import Landing
 from railboard.streaming.jobs import run_feed_stream
 from railboard.streaming.sources import file_message_stream
 
-ROUTE = routes(("RD", 1, [(1, 101, "A01"), (2, 102, None), (3, 103, "A02")]))
+ROUTE = routes(("ZU", 1, [(1, 101, "HQ1"), (2, 102, None), (3, 103, "MX2")]))
 
 
 def poll_landing(spark, folder):
@@ -63,7 +63,7 @@ def test_stream_in_several_batches_equals_the_batch_board(spark, tmp_path):
     )
     for i, cond in enumerate(["topic <> 'metro.train_positions.raw'", "kafka_offset <= 5", "kafka_offset > 5 AND topic = 'metro.train_positions.raw'"]):
         messages.where(cond).coalesce(1).write.parquet(str(landing / f"part-{i}"))
-    stream = file_message_stream(spark, str(landing / "part-*"), "*.parquet", max_files_per_trigger=1)
+    stream = file_message_stream(spark, str(landing / "part-*"), max_files_per_trigger=1)
     root = str(tmp_path / "warehouse")
     run_feed_stream(stream, root, str(tmp_path / "checkpoint"))
     wh = Warehouse(spark, root)
@@ -71,7 +71,7 @@ def test_stream_in_several_batches_equals_the_batch_board(spark, tmp_path):
     streamed = rows_of_spark(wh.current(refresh.BOARD))
     assert multiset_diff(streamed, rows_of_spark(train_board(spark, folder))) == ([], [])
     history = refresh.history_table(wh, refresh.LINE_HISTORY, ["window_start", "line_code"]).collect()
-    assert {r["line_code"] for r in history} == {"RD"}
+    assert {r["line_code"] for r in history} == {"ZU"}
 
 
 def test_relational_round_trip(spark, tmp_path):
@@ -89,7 +89,7 @@ def test_strict_refresh_fails_on_rejected_elements(spark, tmp_path):
 
     b = LandingBuilder()
     # A stations snapshot with a station that has no code, made up for the test.
-    b.reference_poll("stations", "s1", at(0), {"Stations": [{"Code": None, "Name": "Nowhere"}, {"Code": "A01", "Name": "Alpha"}]})
+    b.reference_poll("stations", "s1", at(0), {"Stations": [{"Code": None, "Name": "Nowhere"}, {"Code": "HQ1", "Name": "Harbour Quay"}]})
     b.position_poll("p1", at(5), {"TrainPositions": [record("T1", 101)]})
     land_dir = tmp_path / "landing"
     land_dir.mkdir()
@@ -101,3 +101,13 @@ def test_strict_refresh_fails_on_rejected_elements(spark, tmp_path):
     assert board.count() == 1
     rejects = Warehouse(spark, str(tmp_path / "lenient")).loads(refresh.REFERENCE_REJECTS).collect()
     assert [r["element_index"] for r in rejects] == [0]
+
+
+def test_a_table_in_several_files_streams_whole(spark, tmp_path):
+    rows = [("t", 0, k, None, "key", "{}") for k in range(9)]
+    schema = "topic string, kafka_partition int, kafka_offset bigint, broker_ts timestamp, key string, value string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "messages.parquet"))
+    stream = file_message_stream(spark, str(tmp_path / "messages.parquet"))
+    query = stream.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("several_files").count() == 9

@@ -20,8 +20,8 @@ def test_current_trains_puts_nulls_last(spark):
     df = board(
         spark,
         [
-            ("T3", "003", "RD", "Red", None, "fresh", t, "x"),
-            ("T1", "001", "RD", "Red", 2, "fresh", t, "x"),
+            ("T3", "003", "ZU", "Zuri", None, "fresh", t, "x"),
+            ("T1", "001", "ZU", "Zuri", 2, "fresh", t, "x"),
             ("T2", "002", None, None, 1, "stale", t, "x"),
             ("T0", "000", "BL", "Blue", 1, "fresh", t, "x"),
         ],
@@ -31,13 +31,13 @@ def test_current_trains_puts_nulls_last(spark):
 
 def test_kpis_and_summary(spark):
     t = dt.datetime(2026, 1, 1)
-    rows = [(f"T{i}", None, "RD", "Red", 1, "stale" if i == 0 else "fresh", t, "x") for i in range(16)]
+    rows = [(f"T{i}", None, "ZU", "Zuri", 1, "stale" if i == 0 else "fresh", t, "x") for i in range(16)]
     rows.append(("U1", None, "UNASSIGNED", "Unassigned / Non-Revenue", None, "stale", t, "x"))
     df = board(spark, rows)
     k = reports.board_kpis(df).first()
     assert (k["active_trains"], k["stale_trains"], k["lines_active"], k["unassigned_trains"]) == (17, 2, 1, 1)
     summary = {r["line_code"]: r["stale_pct"] for r in reports.line_summary(df).collect()}
-    assert summary["RD"] == "6.2%"
+    assert summary["ZU"] == "6.2%"
     empty = reports.board_kpis(board(spark, [])).first()
     assert tuple(empty) == (0, 0, 0.0, 0, 0)
 
@@ -47,8 +47,8 @@ def test_freshness_summary_empty_and_rounding(spark):
     df = board(
         spark,
         [
-            ("T1", None, "RD", "Red", 1, "fresh", as_of - dt.timedelta(seconds=8.5), "x"),
-            ("T2", None, "RD", "Red", 1, "stale", as_of - dt.timedelta(seconds=90), "x"),
+            ("T1", None, "ZU", "Zuri", 1, "fresh", as_of - dt.timedelta(seconds=8.5), "x"),
+            ("T2", None, "ZU", "Zuri", 1, "stale", as_of - dt.timedelta(seconds=90), "x"),
         ],
     )
     s = reports.freshness_summary(df, as_of).first()
