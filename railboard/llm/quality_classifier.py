@@ -51,7 +51,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     """The weights of the scorer, the constant last."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = quality_rules.estimate(quality_rules.measure(docs), quality_rules.votes())
-    some = docs.orderBy(F.xxhash64("id"), "id").limit(sample)
+    chosen = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    some = docs.join(F.broadcast(chosen), "id", "left_semi")  # no more than the sample's ids
     some = quality_rules.judge(some, known=known).select("text", "p_good").toArrow()
     weights = np.zeros(BUCKETS + 1)
     if some.num_rows:
