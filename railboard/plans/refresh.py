@@ -1,7 +1,7 @@
 """Incremental refresh of the stored tables, shared by the batch job and the streams.
 
-One *load* (a direct-poll run or a stream micro-batch, numbered ``n``) goes
-through these steps, each a DataFrame job:
+One *load* (a direct-poll run or a stream micro-batch) goes through these
+steps, each a DataFrame job:
 
 1. raw rows appended (``raw``, partitioned by source and UTC month);
 2. reference snapshots applied: stations and lines upserted by code, routes
@@ -14,11 +14,14 @@ through these steps, each a DataFrame job:
 6. feed state (newest raw row per source) merged and feed health rebuilt;
 7. optionally, line and feed history sampled at a given time.
 
-Every step reads the state of loads below ``n`` and writes load ``n``, so a
-load that is retried (a replayed micro-batch) rewrites the same output.
-Work per load is proportional to the load plus the keyed state (trains,
-stations, sources), never to the whole history, except for the anti-join
-against stored events, which reads only event hashes.
+Every step reads what earlier loads committed and writes its own load, and
+the caller commits the load at the end.  Work per load is proportional to the
+load plus the keyed state (trains, stations, sources), never to the whole
+history, except for the anti-join against stored events, which reads only
+event hashes of the load's dates.
+
+Several jobs may run on the same tables.  Reference snapshots should come
+from one of them at a time, as stations and lines are changed in order.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from railboard.operators import health
 from railboard.operators import dimensions as dim_ops
 from railboard.operators import events as event_ops
 from railboard.operators.board import build_board, max_instant_micros, as_of_column
-from railboard.plans.warehouse import Warehouse
+from railboard.plans.warehouse import Load, Warehouse
 from railboard.sources.messages import raise_if_any
 
 RAW = "raw"
@@ -53,6 +56,12 @@ FEED_HISTORY = "feed_history"
 CLOCK = "clock"
 FETCH_DATE = "fetch_date"
 
+EVENT_SCHEMA = (
+    "event_hash string, ingestion_batch_id string, fetched_at timestamp, record_index int, train_id string, "
+    "train_number string, line_code string, direction_num int, circuit_id int, destination_station_code string, "
+    "seconds_at_location int, service_type string, car_count int, is_valid boolean, validation_error string"
+)
+
 
 @dataclass
 class RefreshSettings:
@@ -63,44 +72,39 @@ class RefreshSettings:
 
 # Raw rows --------------------------------------------------------------------
 
-def append_raw(wh: Warehouse, raw: DataFrame, load: int) -> DataFrame:
+def append_raw(load: Load, raw: DataFrame) -> DataFrame:
     """Append this load's raw rows and return them as stored."""
-    wh.write_load(raw, RAW, load, partition_by=["source_name", "fetch_month"])
-    return wh.loads(RAW).where(F.col("load") == load).drop("load")
+    return load.write(raw, RAW, ("source_name", "fetch_month"))
 
 
 # Reference data ----------------------------------------------------------------
 
-def apply_reference(wh: Warehouse, snapshots: DataFrame, load: int, settings: RefreshSettings) -> None:
-    """Fold this load's snapshots into stations, lines and routes (version ``load``)."""
+def apply_reference(load: Load, snapshots: DataFrame, settings: RefreshSettings) -> None:
+    """Fold this load's snapshots into stations, lines and routes."""
     snaps = dim_ops.distinct_snapshots(snapshots)
-    rejects = dim_ops.reference_rejects(snaps)
-    wh.write_load(rejects, REFERENCE_REJECTS, load)
+    rejects = load.write(dim_ops.reference_rejects(snaps), REFERENCE_REJECTS)
     if settings.strict:
-        raise_if_any(wh.loads(REFERENCE_REJECTS).where(F.col("load") == load), "reference snapshots")
+        raise_if_any(rejects, "reference snapshots")
 
-    stations = dim_ops.station_state(snaps, wh.current(STATIONS, below=load))
-    wh.write_version(stations, STATIONS, load)
-    lines = dim_ops.line_state(snaps, wh.current(LINES, below=load))
-    wh.write_version(lines, LINES, load)
+    load.write(dim_ops.station_state(snaps, load.before(STATIONS)), STATIONS)
+    load.write(dim_ops.line_state(snaps, load.before(LINES)), LINES)
 
     # Routes: replaced only by a routes snapshot newer than the one applied.
     routes_in_load = snaps.where(F.col("source_name") == "standard_routes")
     newest = dim_ops.latest_snapshot_per_source(routes_in_load).select(
         "fetched_at", "ingestion_batch_id", "response_status", "body_text", "source_name"
     )
-    applied = wh.current(ROUTES_APPLIED, below=load)
+    applied = load.before(ROUTES_APPLIED)
     candidates = newest if applied is None else newest.unionByName(applied)
-    winner = dim_ops.latest_snapshot_per_source(candidates)
-    wh.write_version(winner, ROUTES_APPLIED, load)
-    wh.write_version(dim_ops.route_circuits(winner), ROUTES, load)
+    winner = load.write(dim_ops.latest_snapshot_per_source(candidates), ROUTES_APPLIED)
+    load.write(dim_ops.route_circuits(winner), ROUTES)
 
 
-def current_dimensions(wh: Warehouse) -> dim_ops.Dimensions:
+def current_dimensions(tables: Load | Warehouse) -> dim_ops.Dimensions:
     def table(name: str, columns: list[str], empty_schema: str) -> DataFrame:
-        df = wh.current(name)
+        df = tables.current(name)
         if df is None:
-            return wh.spark.createDataFrame([], empty_schema)
+            return tables.spark.createDataFrame([], empty_schema)
         return df.select(*columns)
 
     return dim_ops.Dimensions(
@@ -127,7 +131,7 @@ def current_dimensions(wh: Warehouse) -> dim_ops.Dimensions:
 
 # Events and latest positions -----------------------------------------------------
 
-def apply_positions(wh: Warehouse, candidates: DataFrame, load: int, fetch_times: DataFrame) -> None:
+def apply_positions(load: Load, candidates: DataFrame, fetch_times: DataFrame) -> None:
     """Insert new events of this load and merge them into the latest-per-train state.
 
     ``fetch_times`` (one ``fetched_at`` column) advances the feed's clock: the
@@ -137,89 +141,75 @@ def apply_positions(wh: Warehouse, candidates: DataFrame, load: int, fetch_times
     # its fetch time: stored events are partitioned by UTC fetch date and the
     # anti-join also matches the date, letting Spark prune the stored events
     # to the dates present in this load instead of reading all history.
-    batch_events = event_ops.dedupe_events(candidates).withColumn(FETCH_DATE, F.to_date("fetched_at"))
-    stored = wh.loads(EVENTS, below=load)
-    if stored is None:
-        new = batch_events
-    else:
-        # The load's fetch dates are a handful of values (bounded by the days
-        # the load spans), so they are read to the driver and become a static
-        # partition filter: only stored events of those dates are scanned.
-        dates = [r["d"] for r in fetch_times.select(F.to_date("fetched_at").alias("d")).distinct().collect()]
-        relevant = stored.where(F.col(FETCH_DATE).isin(dates)).select("event_hash", FETCH_DATE)
-        new = batch_events.join(relevant, ["event_hash", FETCH_DATE], "left_anti")
-    wh.write_load(new, EVENTS, load, partition_by=[FETCH_DATE])
-    stored_now = wh.loads(EVENTS)
-    if stored_now is None:
-        # Nothing stored yet and nothing new (an empty load writes no partition).
-        written = new.select(*event_ops.EVENT_COLUMNS).where(F.lit(False))
-    else:
-        written = stored_now.where(F.col("load") == load).select(*event_ops.EVENT_COLUMNS)
-
-    previous = wh.current(LATEST, below=load)
-    merged = written if previous is None else written.unionByName(previous.select(*event_ops.EVENT_COLUMNS))
-    wh.write_version(event_ops.latest_positions(merged), LATEST, load)
+    new = event_ops.dedupe_events(candidates).withColumn(FETCH_DATE, F.to_date("fetched_at"))
+    stored = load.rows_before(EVENTS)
+    if stored is not None:
+        # One date range, found with an aggregate, becomes a static partition filter.
+        day = F.to_date("fetched_at")
+        first, last = fetch_times.agg(F.min(day), F.max(day)).first()
+        relevant = stored.where(F.col(FETCH_DATE).between(F.lit(first), F.lit(last)))
+        new = new.join(relevant.select("event_hash", FETCH_DATE), ["event_hash", FETCH_DATE], "left_anti")
+    merged = load.write(new, EVENTS, (FETCH_DATE,)).select(*event_ops.EVENT_COLUMNS)
+
+    previous = load.before_of_each_job(LATEST)
+    if previous is not None:
+        merged = merged.unionByName(previous)
+    load.write(event_ops.latest_positions(merged), LATEST)
 
     # Running newest fetch time of the feed (one row), the default reference time.
-    clock = fetch_times.agg(F.max("fetched_at").alias("newest_fetched_at"))
-    before = wh.current(CLOCK, below=load)
+    clock = fetch_times.select(F.col("fetched_at").alias("newest_fetched_at"))
+    before = load.before_of_each_job(CLOCK)
     if before is not None:
-        clock = clock.unionByName(before).agg(F.max("newest_fetched_at").alias("newest_fetched_at"))
-    wh.write_version(clock, CLOCK, load)
+        clock = clock.unionByName(before)
+    load.write(clock.agg(F.max("newest_fetched_at").alias("newest_fetched_at")), CLOCK)
 
 
-def newest_fetch_micros(wh: Warehouse) -> int | None:
-    clock = wh.current(CLOCK)
+def newest_fetch_micros(load: Load) -> int | None:
+    clock = load.current(CLOCK)
     return None if clock is None else max_instant_micros(clock, "newest_fetched_at")
 
 
 def stored_events(wh: Warehouse) -> DataFrame | None:
-    events = wh.loads(EVENTS)
+    events = wh.rows(EVENTS)
     return None if events is None else events.select(*event_ops.EVENT_COLUMNS)
 
 
 # Board and feed health ------------------------------------------------------------
 
-def rebuild_board(wh: Warehouse, load: int, as_of, settings: RefreshSettings) -> DataFrame:
-    latest = wh.current(LATEST, below=load + 1)
+def rebuild_board(load: Load, as_of, settings: RefreshSettings) -> DataFrame:
+    latest = load.current(LATEST)
     if latest is None:
-        latest = wh.spark.createDataFrame([], _event_schema(wh))
-    board = build_board(latest, current_dimensions(wh), as_of, settings.stale_after_seconds)
-    return wh.write_version(board, BOARD, load)
+        latest = load.spark.createDataFrame([], EVENT_SCHEMA)
+    board = build_board(latest, current_dimensions(load), as_of, settings.stale_after_seconds)
+    return load.write(board, BOARD)
 
 
-def _event_schema(wh: Warehouse) -> str:
-    return (
-        "event_hash string, ingestion_batch_id string, fetched_at timestamp, record_index int, train_id string, "
-        "train_number string, line_code string, direction_num int, circuit_id int, destination_station_code string, "
-        "seconds_at_location int, service_type string, car_count int, is_valid boolean, validation_error string"
-    )
-
+def apply_feed_state(load: Load, raw: DataFrame, as_of, settings: RefreshSettings) -> DataFrame:
+    """Merge this load's raw rows into the newest-row-per-source state; rebuild feed health.
 
-def apply_feed_state(wh: Warehouse, raw: DataFrame, load: int, as_of, settings: RefreshSettings) -> DataFrame:
-    """Merge this load's raw rows into the newest-row-per-source state; rebuild feed health."""
-    order = health.RAW_ORDER
+    Without ``as_of`` the reference time is the newest fetch time of any source.
+    """
     fields = ["source_name", *health.HEALTH_FIELDS, "ingestion_batch_id", "record_index"]
     rows = raw.select(*fields)
-    previous = wh.current(FEED_STATE, below=load)
+    previous = load.before_of_each_job(FEED_STATE)
     if previous is not None:
-        rows = rows.unionByName(previous.select(*fields))
+        rows = rows.unionByName(previous)
     keep = [c for c in fields if c != "source_name"]
-    state = rows.groupBy("source_name").agg(F.max_by(F.struct(*keep), F.struct(*order)).alias("r")).select(
-        "source_name", "r.*"
-    )
-    state = wh.write_version(state, FEED_STATE, load)
-    return wh.write_version(health.feed_health(state, as_of, settings.agency), FEED_HEALTH, load)
+    newest = F.max_by(F.struct(*keep), F.struct(*health.RAW_ORDER)).alias("r")
+    state = load.write(rows.groupBy("source_name").agg(newest).select("source_name", "r.*"), FEED_STATE)
+    if as_of is None:
+        as_of = max_instant_micros(state, "fetched_at")
+    return load.write(health.feed_health(state, as_of, settings.agency), FEED_HEALTH)
 
 
-def sample_history(wh: Warehouse, board: DataFrame, feed_health: DataFrame, load: int, observed_micros: int | None) -> None:
-    """Stamp line activity and feed health at ``observed`` and append them as this load's samples."""
-    if observed_micros is None:
-        return
+def sample_history(load: Load, board: DataFrame, feed_health: DataFrame, observed_micros: int | None) -> None:
+    """Stamp line activity and feed health at ``observed`` and append them as this load's samples.
+
+    A load without positions has no sample time and appends no rows.
+    """
     observed = as_of_column(observed_micros)
-    line_rows = health.line_activity(board, observed_micros)
-    wh.write_load(line_rows, LINE_HISTORY, load)
-    feed_rows = feed_health.select(
+    load.write(health.line_activity(board, observed_micros).where(observed.isNotNull()), LINE_HISTORY)
+    feed_rows = feed_health.where(observed.isNotNull()).select(
         "source_name",
         observed.alias("observed_at"),
         "latest_record_count",
@@ -227,15 +217,15 @@ def sample_history(wh: Warehouse, board: DataFrame, feed_health: DataFrame, load
         "latest_content_hash",
         observed.alias("refreshed_at"),
     )
-    wh.write_load(feed_rows, FEED_HISTORY, load)
+    load.write(feed_rows, FEED_HISTORY)
 
 
 def history_table(wh: Warehouse, name: str, key: list[str]) -> DataFrame | None:
     """A history table read as last-write-wins per key (the newest load's sample)."""
-    rows = wh.loads(name)
+    rows = wh.rows(name)
     if rows is None:
         return None
-    columns = [c for c in rows.columns if c != "load"]
+    columns = [c for c in rows.columns if c not in ("load", "sequence")]
     rest = [c for c in columns if c not in key]
-    newest = F.max_by(F.struct(*rest), F.col("load")).alias("r")
+    newest = F.max_by(F.struct(*rest), F.struct("sequence", "load")).alias("r")
     return rows.groupBy(*key).agg(newest).select(*key, "r.*").select(*columns)

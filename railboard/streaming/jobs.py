@@ -9,6 +9,8 @@ tables and return one stored table each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railboard.plans import refresh
@@ -28,13 +30,14 @@ def run_feed_stream(
     available_now: bool = True,
     query_name: str | None = None,
     skip_empty: bool = True,
+    sink: FeedStreamSink | None = None,
 ):
     """Start the stream; with ``available_now`` wait until everything available is applied.
 
     ``skip_empty=False`` refreshes the board and feed health even after an
     empty micro-batch (as the reference stream does, so freshness moves on).
     """
-    sink = FeedStreamSink(warehouse_root, as_of=as_of, settings=settings, skip_empty=skip_empty)
+    sink = sink or FeedStreamSink(warehouse_root, as_of=as_of, settings=settings, skip_empty=skip_empty)
     writer = (
         messages.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_location)
@@ -47,15 +50,14 @@ def run_feed_stream(
     return writer.start()
 
 
-def _run_over_folder(
-    spark: SparkSession, folder: str, tables: list[str], label: str, skip_empty: bool = True
-) -> Warehouse:
+def folder_stream(spark: SparkSession, folder: str, tables: list[str]) -> DataFrame:
+    """The landed message tables of a folder as one stream."""
+    return reduce(DataFrame.unionByName, [file_message_stream(spark, table_path(folder, t)) for t in tables])
+
+
+def _run_over_folder(spark: SparkSession, folder: str, tables: list[str], label: str) -> Warehouse:
     run = new_run_dir(spark, label)
-    streams = [file_message_stream(spark, table_path(folder, t)) for t in tables]
-    messages = streams[0]
-    for other in streams[1:]:
-        messages = messages.unionByName(other)
-    run_feed_stream(messages, f"{run}/warehouse", f"{run}/checkpoint", skip_empty=skip_empty)
+    run_feed_stream(folder_stream(spark, folder, tables), f"{run}/warehouse", f"{run}/checkpoint", skip_empty=False)
     return Warehouse(spark, f"{run}/warehouse")
 
 
@@ -67,13 +69,13 @@ def position_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream reference snapshot messages; return the final route table."""
-    wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES], "reference-stream", skip_empty=False)
-    routes = wh.current(refresh.ROUTES)
-    return routes.select("line_code", "track_num", "seq_num", "circuit_id", "station_code", "source_batch_id")
+    wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES], "reference-stream")
+    return refresh.current_dimensions(wh).routes.select(
+        "line_code", "track_num", "seq_num", "circuit_id", "station_code", "source_batch_id"
+    )
 
 
 def live_line_history(spark: SparkSession, folder: str) -> DataFrame:
     """Line history as the stream samples it: one sample per micro-batch, last write wins."""
     wh = _run_over_folder(spark, folder, [REFERENCE_MESSAGES, POSITION_MESSAGES], "live-history")
     return refresh.history_table(wh, refresh.LINE_HISTORY, ["window_start", "line_code"])
-

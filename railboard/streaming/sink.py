@@ -3,9 +3,10 @@
 Each micro-batch may hold position messages and reference snapshots.  The
 snapshots are applied first, then the positions, then the board, feed health
 and (optionally) one history sample at the batch's newest fetch time.  All
-writes go to the batch's own load or version (``railboard.plans.refresh``),
-so a micro-batch replayed after a failure rewrites its own output and adds
-nothing.  No watermark is used: a late message is stored like any other and
+writes go to the batch's own load, named by the stream's id and the batch's
+number and committed at the end (``railboard.plans.warehouse``).  A
+micro-batch replayed after a failure rewrites its own output, or is skipped if
+it was committed, and so adds nothing.  No watermark is used: a late message is stored like any other and
 reaches the board only if it is its train's newest valid event.
 """
 
@@ -22,7 +23,7 @@ from railboard.operators import dimensions as dim_ops
 from railboard.operators import events as event_ops
 from railboard.operators.board import max_instant_micros
 from railboard.plans import refresh
-from railboard.plans.warehouse import Warehouse
+from railboard.plans.warehouse import Load, Warehouse
 from railboard.sources import messages as msg
 from railboard.streaming.sources import reference_topics
 
@@ -48,9 +49,9 @@ class FeedStreamSink:
         self.sample_history = sample_history
         self.skip_empty = skip_empty
 
-    def _as_of(self, wh: Warehouse):
+    def _as_of(self, load: Load):
         if self.as_of == FEED_CLOCK:
-            return refresh.newest_fetch_micros(wh)
+            return refresh.newest_fetch_micros(load)
         if self.as_of == WALL_CLOCK:
             return dt.datetime.now(dt.timezone.utc)
         return self.as_of
@@ -59,8 +60,11 @@ class FeedStreamSink:
         if self.skip_empty and batch.isEmpty():
             return
         spark = batch.sparkSession
-        wh = Warehouse(spark, self.warehouse_root)
-        load = int(batch_id)
+        # The id stays the same when the stream restarts from its checkpoint.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = Load(Warehouse(spark, self.warehouse_root), stream, f"{stream}-{batch_id}")
+        if load.is_committed():
+            return
         ref_topics = reference_topics(self.settings.agency)
 
         # Parse each message once per micro-batch; every step below reuses it.
@@ -69,39 +73,40 @@ class FeedStreamSink:
         positions = positions.persist(StorageLevel.MEMORY_AND_DISK)
         snapshots = snapshots.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._apply(wh, load, positions, snapshots)
+            self.apply(load, positions, snapshots)
+            self.commit(load)
         finally:
             positions.unpersist()
             snapshots.unpersist()
 
-    def _apply(self, wh: Warehouse, load: int, positions: DataFrame, snapshots: DataFrame) -> None:
+    def commit(self, load: Load) -> None:
+        load.commit()
+
+    def apply(self, load: Load, positions: DataFrame, snapshots: DataFrame) -> None:
         rejects = positions.where(F.col("reason").isNotNull()).select(*msg.REJECT_COLUMNS).unionByName(
             snapshots.where(F.col("reason").isNotNull()).select(*msg.REJECT_COLUMNS)
         )
-        wh.write_load(rejects, refresh.REJECTS, load)
+        rejects = load.write(rejects, refresh.REJECTS)
         if self.settings.strict:
-            msg.raise_if_any(wh.loads(refresh.REJECTS).where(F.col("load") == load), "messages")
+            msg.raise_if_any(rejects, "messages")
 
         raw = bronze.raw_rows_from_position_messages(positions).unionByName(
             bronze.raw_rows_from_snapshot_messages(snapshots)
         )
-        raw_load = refresh.append_raw(wh, raw, load)
+        raw_load = refresh.append_raw(load, raw)
 
         # Snapshots arrive rarely and positions often: each half runs only when
-        # the micro-batch carries it.  Readers take the newest version below a
-        # load, so a skipped table keeps its previous version.
+        # the micro-batch carries it, and a table that is skipped keeps its
+        # newest version.
         decoded_snapshots = snapshots.where(F.col("reason").isNull())
         if not decoded_snapshots.isEmpty():
-            refresh.apply_reference(wh, dim_ops.snapshots_from_messages(decoded_snapshots), load, self.settings)
+            refresh.apply_reference(load, dim_ops.snapshots_from_messages(decoded_snapshots), self.settings)
 
         decoded = positions.where(F.col("reason").isNull())
         if not decoded.isEmpty():
-            refresh.apply_positions(
-                wh, event_ops.candidates_from_messages(decoded), load, decoded.select("fetched_at")
-            )
-        as_of = self._as_of(wh)
-        board = refresh.rebuild_board(wh, load, as_of, self.settings)
-        feed_health = refresh.apply_feed_state(wh, raw_load, load, as_of, self.settings)
+            refresh.apply_positions(load, event_ops.candidates_from_messages(decoded), decoded.select("fetched_at"))
+        as_of = self._as_of(load)
+        board = refresh.rebuild_board(load, as_of, self.settings)
+        feed_health = refresh.apply_feed_state(load, raw_load, as_of, self.settings)
         if self.sample_history:
-            observed = max_instant_micros(decoded, "fetched_at")
-            refresh.sample_history(wh, board, feed_health, load, observed)
+            refresh.sample_history(load, board, feed_health, max_instant_micros(decoded, "fetched_at"))

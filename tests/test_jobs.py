@@ -3,6 +3,8 @@
 from builders import LINES, STATIONS, LandingBuilder, at, record, routes
 from oracles import multiset_diff, rows_of_spark
 
+from pyspark.sql import functions as F
+
 from railboard.plans import refresh
 from railboard.plans.batch_refresh import refresh_from_polls
 from railboard.plans.board_views import train_board
@@ -10,7 +12,8 @@ from railboard.plans.feeds import PollFeed
 from railboard.plans.warehouse import Warehouse
 from railboard.sources import relational
 from railboard.sources.tables import Landing
-from railboard.streaming.jobs import run_feed_stream
+from railboard.streaming.jobs import folder_stream, reference_stream, run_feed_stream
+from railboard.streaming.recovery import run_interrupted
 from railboard.streaming.sources import file_message_stream
 
 ROUTE = routes(("ZU", 1, [(1, 101, "HQ1"), (2, 102, None), (3, 103, "MX2")]))
@@ -67,7 +70,7 @@ def test_stream_in_several_batches_equals_the_batch_board(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     run_feed_stream(stream, root, str(tmp_path / "checkpoint"))
     wh = Warehouse(spark, root)
-    assert wh.latest_version(refresh.BOARD) == 2
+    assert wh.commits().where(F.col("table") == refresh.BOARD).count() == 3
     streamed = rows_of_spark(wh.current(refresh.BOARD))
     assert multiset_diff(streamed, rows_of_spark(train_board(spark, folder))) == ([], [])
     history = refresh.history_table(wh, refresh.LINE_HISTORY, ["window_start", "line_code"]).collect()
@@ -99,7 +102,7 @@ def test_strict_refresh_fails_on_rejected_elements(spark, tmp_path):
         refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "strict"), settings=strict)
     board = refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "lenient"))
     assert board.count() == 1
-    rejects = Warehouse(spark, str(tmp_path / "lenient")).loads(refresh.REFERENCE_REJECTS).collect()
+    rejects = Warehouse(spark, str(tmp_path / "lenient")).rows(refresh.REFERENCE_REJECTS).collect()
     assert [r["element_index"] for r in rejects] == [0]
 
 
@@ -111,3 +114,74 @@ def test_a_table_in_several_files_streams_whole(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("several_files").count() == 9
+
+
+def landed(spark, tmp_path, builder, name):
+    folder = tmp_path / name
+    folder.mkdir()
+    return builder.write(spark, folder)
+
+
+def stream_tables(spark, tmp_path, folder, tables, job):
+    """Run one streaming job, with a checkpoint of its own, on the shared tables below tmp_path."""
+    root = str(tmp_path / "warehouse")
+    run_feed_stream(folder_stream(spark, folder, tables), root, str(tmp_path / job), skip_empty=False)
+    return Warehouse(spark, root)
+
+
+def test_two_streams_share_one_set_of_tables(spark, tmp_path):
+    b = LandingBuilder()
+    b.snapshot_message("stations", "s1", at(-50), STATIONS)
+    b.snapshot_message("lines", "l1", at(-50), LINES)
+    b.snapshot_message("standard_routes", "r1", at(-50), ROUTE)
+    b.position_poll_messages("p1", at(0), [record("T1", 101)])
+    folder = landed(spark, tmp_path, b, "landing")
+    wh = stream_tables(spark, tmp_path, folder, ["reference_messages"], "references")
+    health = wh.current(refresh.FEED_HEALTH).collect()
+    assert len(health) == 3 and all(r["refreshed_at"] is not None for r in health)
+    wh = stream_tables(spark, tmp_path, folder, ["position_messages"], "positions")
+    sources = {r["source_name"] for r in wh.rows(refresh.RAW).collect()}
+    assert sources == {"stations", "lines", "standard_routes", "train_positions"}
+    assert wh.current(refresh.FEED_HEALTH).count() == 4
+    assert [r["current_location"] for r in wh.current(refresh.BOARD).collect()] == ["At Harbour Quay"]
+
+
+def test_an_empty_routes_snapshot_clears_the_routes(spark, tmp_path):
+    first, second, both = LandingBuilder(), LandingBuilder(), LandingBuilder()
+    for b in (first, both):
+        b.reference_everywhere("standard_routes", "r1", at(-50), ROUTE)
+        b.position_poll("p1", at(0), {"TrainPositions": [record("T1", 101)]})
+    for b in (second, both):
+        b.reference_everywhere("standard_routes", "r2", at(50), routes())
+    root = str(tmp_path / "polls")
+    for name, b in (("first", first), ("second", second)):
+        land = Landing(spark, landed(spark, tmp_path, b, name))
+        board = refresh_from_polls(spark, land.position_polls, land.reference_polls, root)
+        left = Warehouse(spark, root).current(refresh.ROUTES).count()
+        assert left == (3 if name == "first" else 0)
+    assert [r["current_location"] for r in board.collect()] == ["Location unavailable"]
+    assert reference_stream(spark, landed(spark, tmp_path, both, "both")).collect() == []
+
+
+def test_a_stream_goes_on_after_a_batch_of_bad_messages(spark, tmp_path):
+    bad, good = LandingBuilder(), LandingBuilder()
+    bad.raw_position_message("{cut off", "T1", at(0))  # a broken message, made up for the test
+    good.position_poll_messages("p1", at(10), [record("T1", 101)])
+    wh = stream_tables(spark, tmp_path, landed(spark, tmp_path, bad, "bad"), ["position_messages"], "one")
+    assert (wh.rows(refresh.REJECTS).count(), wh.rows(refresh.RAW).count()) == (1, 0)
+    wh = stream_tables(spark, tmp_path, landed(spark, tmp_path, good, "good"), ["position_messages"], "two")
+    assert (wh.rows(refresh.RAW).count(), wh.current(refresh.BOARD).count()) == (1, 1)
+
+
+def test_an_interrupted_stream_equals_an_uninterrupted_one(spark, tmp_path):
+    b = LandingBuilder()
+    for k in range(2):
+        b.position_poll_messages(f"p{k}", at(60 * k), [record("T1", 101), record("T2", 102 + k)])
+    folder = landed(spark, tmp_path, b, "landing")
+    table = f"{folder}/position_messages.parquet"
+    spark.read.parquet(table).where("kafka_offset > 2").coalesce(1).write.mode("append").parquet(table)
+    interrupted = run_interrupted(spark, folder)
+    whole = stream_tables(spark, tmp_path, folder, ["position_messages"], "whole")
+    for name, rows in ((refresh.EVENTS, 4), (refresh.RAW, 6)):
+        once, twice = (rows_of_spark(wh.rows(name).drop("load", "sequence")) for wh in (whole, interrupted))
+        assert len(once) == rows and multiset_diff(once, twice) == ([], [])
