@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railboard.functions import joins, rules
+from railboard.functions import rules
 from railboard.functions.rules import blank_to_null
 from railboard.operators.dimensions import Dimensions
-from railboard.operators.placement import RouteLookups, place_trains, route_lookups
+from railboard.operators.placement import place_trains, route_lookups
 
 BOARD_COLUMNS = [
     "train_id",
@@ -75,15 +75,8 @@ def enriched_positions(latest: DataFrame, dims: Dimensions) -> DataFrame:
         F.col("start_station_code").alias("_l_start"),
         F.col("end_station_code").alias("_l_end"),
     )
-    stations = joins.lookup_side(stations, joins.MAX_BROADCAST_STATIONS)
-    lines = joins.lookup_side(lines, joins.MAX_BROADCAST_LINES)
-    # Both route lookups are reductions of the route table, so its bound covers them.
-    routes = joins.lookup_side(dims.routes, joins.MAX_BROADCAST_ROUTE_ROWS)
-    lookups = route_lookups(dims.routes)
-    if routes is not dims.routes:
-        lookups = RouteLookups(exact=F.broadcast(lookups.exact), fallback=F.broadcast(lookups.fallback))
-
-    placed = place_trains(latest, lookups)
+
+    placed = place_trains(latest, route_lookups(dims.routes))
     m = F.col("match")
     matched_station = blank_to_null(m.getField("station_code"))
     with_codes = placed.select(

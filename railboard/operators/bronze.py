@@ -98,7 +98,7 @@ def raw_rows_from_position_messages(classified: DataFrame, base_url: str = "") -
             F.col("fetched_at"),
             F.col("response_status"),
             F.concat(F.lit(base_url), F.col("endpoint")),
-            params_text(F.col("request_params")),
+            F.coalesce(F.col("params_text"), F.lit("{}")),
             F.col("value"),
             F.lit(1),
             F.col("content_hash"),
@@ -117,7 +117,7 @@ def raw_rows_from_snapshot_messages(classified: DataFrame, base_url: str = "") -
             F.col("fetched_at"),
             F.col("response_status"),
             F.concat(F.lit(base_url), F.col("endpoint")),
-            params_text(F.col("request_params")),
+            F.coalesce(F.col("params_text"), F.lit("{}")),
             F.col("response_body"),
             record_count(F.col("source_name"), F.col("_body")),
             F.sha2(J.canonical_text(F.col("_body")), 256),

@@ -1,15 +1,15 @@
 """Position events: typed candidates, event hashes, validity, dedup and latest per train.
 
 Candidates come from decoded position messages (one record each) or from
-exploding whole position polls.  Dedup and latest-per-train are hash
-aggregations, not windows: Spark combines map-side before the shuffle, so a
-train that reports many times per poll (a hot key) is reduced to one row per
-task before it reaches the single reducer that owns its key.
+exploding whole position polls.  Dedup and latest-per-train are aggregations,
+not windows: Spark combines rows in each task before the shuffle (by sorting,
+as the values are structs), so a train that reports many times per poll (a
+hot key) reaches the reducer that owns its key as one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railboard.functions import jsonpath as J
@@ -67,17 +67,22 @@ def candidates_from_polls(position_polls: DataFrame) -> DataFrame:
     return with_event_identity(typed)
 
 
+def _distinct_events(candidates: DataFrame) -> DataFrame:
+    """One event per hash, with the newest fetch time of its copies."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("event_hash", "record_index")]
+    first = F.min(F.struct("record_index", *rest)).alias("e")
+    return candidates.groupBy("event_hash").agg(first, F.max("fetched_at").alias("newest_fetched_at")).select(
+        "event_hash", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_hash"], "newest_fetched_at"
+    )
+
+
 def dedupe_events(candidates: DataFrame) -> DataFrame:
     """One event per ``event_hash``: the candidate with the lowest ``record_index``.
 
     The remaining columns break ties deterministically, so identical copies
     and redeliveries collapse to one row.
     """
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_hash", "record_index")]
-    first = F.min(F.struct("record_index", *rest)).alias("e")
-    return candidates.groupBy("event_hash").agg(first).select(
-        "event_hash", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_hash"]
-    ).select(*EVENT_COLUMNS)
+    return _distinct_events(candidates).select(*EVENT_COLUMNS)
 
 
 def new_events(batch_events: DataFrame, existing: DataFrame) -> DataFrame:
@@ -85,6 +90,16 @@ def new_events(batch_events: DataFrame, existing: DataFrame) -> DataFrame:
     return batch_events.join(existing.select("event_hash"), "event_hash", "left_anti")
 
 
+def train_states(candidates: DataFrame) -> DataFrame:
+    """One row per train: its newest valid event and the newest fetch time of all its events.
+
+    The greatest ``newest_fetched_at`` is the newest fetch time of the whole
+    feed, invalid events included.  A train without a valid event (or the
+    events without a train) has ``is_valid`` NULL.
+    """
+    return _latest(_distinct_events(candidates), F.max("newest_fetched_at").alias("newest_fetched_at"))
+
+
 def latest_positions(events: DataFrame) -> DataFrame:
     """Each train's newest valid event over all history.
 
@@ -92,13 +107,11 @@ def latest_positions(events: DataFrame) -> DataFrame:
     ``record_index``; the event hash settles any remaining tie.  A newer
     invalid event never hides an older valid one.
     """
+    return _latest(events.where("is_valid")).select(*EVENT_COLUMNS)
+
+
+def _latest(events: DataFrame, *more: Column) -> DataFrame:
     order = ["fetched_at", "ingestion_batch_id", "record_index", "event_hash"]
     rest = [c for c in EVENT_COLUMNS if c not in order and c != "train_id"]
-    newest = F.max(F.struct(*order, *rest)).alias("e")
-    return (
-        events.where(F.col("is_valid"))
-        .groupBy("train_id")
-        .agg(newest)
-        .select("train_id", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "train_id"])
-        .select(*EVENT_COLUMNS)
-    )
+    newest = F.max(F.when(F.col("is_valid"), F.struct(*order, *rest))).alias("e")
+    return events.groupBy("train_id").agg(newest, *more).select("*", "e.*").drop("e")

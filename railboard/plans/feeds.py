@@ -6,8 +6,9 @@
 
 Each feed exposes the same intermediate DataFrames (events, dimensions,
 latest positions, enriched positions) so every query is a projection or
-aggregation of one shared plan.  Building a property does not run a job;
-only ``as_of`` (a single scalar) does when it is not given.
+aggregation of one shared plan.  Only the board stores something: the
+decoded reference snapshots, and, when no ``as_of`` is given, one row per
+train, from which the newest fetch time is read.
 """
 
 from __future__ import annotations
@@ -40,17 +41,26 @@ class _Feed:
         self._as_of = as_of
         self.stale_after_seconds = stale_after_seconds
 
-    # Subclasses provide these three.
+    # Subclasses provide these two.
     @cached_property
-    def events(self) -> DataFrame:
+    def candidates(self) -> DataFrame:
         raise NotImplementedError
 
     @cached_property
     def snapshots(self) -> DataFrame:
         raise NotImplementedError
 
+    @cached_property
+    def events(self) -> DataFrame:
+        return event_ops.dedupe_events(self.candidates)
+
+    @cached_property
+    def stored_trains(self) -> DataFrame:
+        return materialize(event_ops.train_states(self.candidates), "trains")
+
     def default_as_of(self):
-        raise NotImplementedError
+        """The newest decoded fetch time."""
+        return board_ops.max_instant_micros(self.stored_trains, "newest_fetched_at")
 
     @cached_property
     def as_of(self):
@@ -67,13 +77,20 @@ class _Feed:
     def latest(self) -> DataFrame:
         return event_ops.latest_positions(self.events)
 
+    @cached_property
+    def board_positions(self) -> DataFrame:
+        """The latest positions, from the stored rows if the reference time needs them anyway."""
+        if self._as_of is not None:
+            return self.latest
+        return self.stored_trains.where("is_valid").select(*event_ops.EVENT_COLUMNS)
+
     @cached_property
     def enriched(self) -> DataFrame:
         return board_ops.enriched_positions(self.latest, self.dims)
 
     @cached_property
     def board(self) -> DataFrame:
-        return board_ops.board_from_enriched(self.enriched, self.as_of, self.stale_after_seconds)
+        return board_ops.build_board(self.board_positions, self.dims, self.as_of, self.stale_after_seconds)
 
 
 class MessageFeed(_Feed):
@@ -95,21 +112,6 @@ class MessageFeed(_Feed):
     def candidates(self) -> DataFrame:
         return event_ops.candidates_from_messages(self.decoded)
 
-    @cached_property
-    def stored_candidates(self) -> DataFrame:
-        # Parsing the message JSON is the dominant cost; the typed candidates
-        # (one per decoded message) are computed once and feed both the
-        # reference time and the events.
-        return materialize(self.candidates, "candidates")
-
-    @cached_property
-    def events(self) -> DataFrame:
-        return event_ops.dedupe_events(self.stored_candidates if self._as_of is None else self.candidates)
-
-    def default_as_of(self):
-        # One candidate per decoded message, so this is the newest decoded fetch time.
-        return board_ops.max_instant_micros(self.stored_candidates, "fetched_at")
-
 
 class PollFeed(_Feed):
     """Board inputs from whole position and reference polls."""
@@ -123,10 +125,11 @@ class PollFeed(_Feed):
         return event_ops.candidates_from_polls(self.landing.position_polls)
 
     @cached_property
-    def events(self) -> DataFrame:
-        return event_ops.dedupe_events(self.candidates)
+    def board_positions(self) -> DataFrame:
+        return self.latest
 
     def default_as_of(self):
+        """The newest poll, even one without trains."""
         return board_ops.max_instant_micros(self.landing.position_polls, "fetched_at")
 
 
@@ -143,14 +146,11 @@ class CombinedFeed(_Feed):
         return self.polls.snapshots.unionByName(self.messages.snapshots)
 
     @cached_property
-    def events(self) -> DataFrame:
+    def candidates(self) -> DataFrame:
         # Batch ids of the two paths differ, so one dedup over the union equals
         # the union of the two deduplicated tables.
-        return event_ops.dedupe_events(self.polls.candidates.unionByName(self.messages.stored_candidates))
+        return self.polls.candidates.unionByName(self.messages.candidates)
 
     def default_as_of(self):
-        times = self.landing.position_polls.select("fetched_at").unionByName(
-            self.messages.stored_candidates.select("fetched_at")
-        )
-        return board_ops.max_instant_micros(times, "fetched_at")
-
+        times = (self.polls.default_as_of(), super().default_as_of())
+        return max((t for t in times if t is not None), default=None)

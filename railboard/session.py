@@ -38,24 +38,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/railboard-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Used where a plan reads the same intermediate result several times (the
-    typed event candidates feed both the reference time and the events; a
-    dimension feeds several joins and its size check).  The written table
-    cuts the lineage, is computed in a single job, and lives in the shared
-    folder, so it survives the loss of the executor that wrote it.  Without a
-    configured shared folder the plan is returned unchanged and simply
-    recomputed where it is reused.
+    Used where a plan reads the same small intermediate result several times
+    (the newest position of each train, the reference snapshots).  The table
+    lives in the shared folder, so it survives the loss of the executor that
+    wrote it.
     """
     spark = df.sparkSession
-    if not has_shared_dir(spark):
-        return df
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from railboard.functions import jsonpath as J
 from railboard.functions.times import parse_instant
-from railboard.sources.tables import spread_for_parsing
 
 REFERENCE_SOURCES = ("lines", "stations", "standard_routes")
 
@@ -69,7 +68,7 @@ _ENVELOPE_TEXT_SCHEMA = ", ".join(
         "message_version string",
         "source_name string",
         "endpoint string",
-        "request_params map<string,string>",
+        "request_params string",
         "fetched_at string",
         "ingestion_batch_id string",
         "response_status string",
@@ -78,13 +77,25 @@ _ENVELOPE_TEXT_SCHEMA = ", ".join(
         "payload_kind string",
         "record_index string",
         f"record {_RECORD_TEXT_SCHEMA}",
-        "response_body string",
-        "_corrupt string",
     ]
 )
+# The JSON reader ignores text after a value, so each message is read as the only element of a list inside an
+# object that ends with a mark: text after the message breaks the list, or adds an element, or hides the mark.
+_WRAPPED_SCHEMA = f"message array<struct<{_ENVELOPE_TEXT_SCHEMA}>>, complete boolean, _corrupt string"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
+def _wrapped(value: Column) -> Column:
+    return F.concat(F.lit('{"message":['), value, F.lit('],"complete":true}'))
+
+
+def parse_message(value: Column) -> Column:
+    """The VARIANT of a message that is one JSON value and nothing else, or NULL."""
+    parsed = J.parse(_wrapped(value))
+    alone = F.try_variant_get(parsed, "$.complete", "boolean") & F.try_variant_get(parsed, "$.message[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$.message[0]", "variant"))
+
+
 def _typed_text(text: Column, kind: str) -> Column:
     return J.integer_text(text) if kind == "int" else text
 
@@ -95,19 +106,20 @@ def _pick(fast: Column, slow: Column) -> Column:
     The VARIANT parse sits only in the second branch, so it runs only for the
     rare rows that did not fit the schema.
     """
-    return F.when(F.col("_j._corrupt").isNull(), fast).otherwise(slow)
+    return F.when(F.col("_fitted"), fast).otherwise(slow)
 
 
-def _envelope(messages: DataFrame, spread: bool = True) -> DataFrame:
-    """Message columns plus typed envelope fields, record fields and body.
+def _envelope(messages: DataFrame) -> DataFrame:
+    """Message columns plus typed envelope fields and record fields.
 
     ``_bad_json`` is true when the value is not valid JSON at all.
     """
-    source = spread_for_parsing(messages) if spread else messages
-    parsed = source.select(
-        *MESSAGE_KEY_COLUMNS, "value", F.from_json("value", _ENVELOPE_TEXT_SCHEMA, _JSON_OPTIONS).alias("_j")
+    wrapped = F.from_json(_wrapped(F.col("value")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    fitted = F.col("_w._corrupt").isNull() & F.col("_w.complete") & (F.size("_w.message") == 1)
+    parsed = messages.select(*MESSAGE_KEY_COLUMNS, "value", wrapped.alias("_w")).select(
+        *MESSAGE_KEY_COLUMNS, "value", F.coalesce(fitted, F.lit(False)).alias("_fitted"), F.get("_w.message", F.lit(0)).alias("_j")
     )
-    slow = J.parse("value")
+    slow = parse_message(F.col("value"))
     envelope_fields = [
         ("message_version", "int"),
         ("source_name", "string"),
@@ -126,20 +138,14 @@ def _envelope(messages: DataFrame, spread: bool = True) -> DataFrame:
         slower = J.int_field(slow, name) if kind == "int" else J.text_field(slow, name)
         out_name = "_fetched_text" if name == "fetched_at" else name
         cols.append(_pick(fast, slower).alias(out_name))
-    cols.append(
-        _pick(
-            F.col("_j.request_params"),
-            F.try_variant_get(slow, "$.request_params", "map<string,string>"),
-        ).alias("request_params")
-    )
+    params = _pick(F.col("_j.request_params"), J.canonical_text(J.child(slow, "request_params")))
+    cols.append(F.when(params.startswith("{"), params).alias("params_text"))
     slow_record = J.child(slow, "record")
     for name, key, kind in RECORD_FIELDS:
         fast = _typed_text(F.col(f"_j.record.{key}"), kind)
         slower = J.int_field(slow_record, key) if kind == "int" else J.text_field(slow_record, key)
         cols.append(_pick(fast, slower).alias(name))
-    cols.append(F.col("_j.response_body").alias("_fast_body"))
-    cols.append((F.col("_j._corrupt").isNotNull() & slow.isNull()).alias("_bad_json"))
-    cols.append(F.col("_j._corrupt").isNotNull().alias("_slow"))
+    cols.append((~F.col("_fitted") & slow.isNull()).alias("_bad_json"))
     typed = parsed.select(*MESSAGE_KEY_COLUMNS, "value", *cols)
     # ``_task`` is a cheap non-deterministic column that every reject reason
     # refers to (see ``_common_reason``).  A filter on a non-deterministic
@@ -147,7 +153,10 @@ def _envelope(messages: DataFrame, spread: bool = True) -> DataFrame:
     # filter stays above the single JSON parse; otherwise Catalyst would splice
     # the parse into the filter and into each field and parse values repeatedly.
     return typed.select(
-        "*", parse_instant(F.col("_fetched_text")).alias("fetched_at"), F.spark_partition_id().alias("_task")
+        "*",
+        F.from_json("params_text", "map<string,string>").alias("request_params"),
+        parse_instant(F.col("_fetched_text")).alias("fetched_at"),
+        F.spark_partition_id().alias("_task"),
     )
 
 
@@ -167,6 +176,7 @@ def classify_position_messages(messages: DataFrame) -> DataFrame:
     return env.select(
         *MESSAGE_KEY_COLUMNS,
         *ENVELOPE_COLUMNS,
+        "params_text",
         "value",
         "record_index",
         *RECORD_COLUMNS,
@@ -187,15 +197,9 @@ def decode_position_messages(messages: DataFrame) -> DataFrame:
 
 
 def classify_snapshot_messages(messages: DataFrame) -> DataFrame:
-    """Every reference message with decoded columns, body variant ``_body`` and ``reason``.
-
-    Reference topics carry a handful of snapshots, so they are parsed where
-    they are read, without spreading.
-    """
-    env = _envelope(messages, spread=False)
-    body = F.when(
-        ~F.col("_slow"), J.parse(F.col("_fast_body"))
-    ).otherwise(J.child(J.parse("value"), "response_body"))
+    """Every reference message with decoded columns, body variant ``_body`` and ``reason``."""
+    env = _envelope(messages)
+    body = J.child(parse_message(F.col("value")), "response_body")
     with_body = env.select("*", body.alias("_body"))
     reason = F.coalesce(
         _common_reason(),
@@ -211,6 +215,7 @@ def classify_snapshot_messages(messages: DataFrame) -> DataFrame:
     return with_body.select(
         *MESSAGE_KEY_COLUMNS,
         *ENVELOPE_COLUMNS,
+        "params_text",
         "value",
         J.canonical_text(F.col("_body")).alias("response_body"),
         "_body",

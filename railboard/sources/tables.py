@@ -35,23 +35,6 @@ POLL_COLUMNS = [
 ]
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots before CPU-heavy parsing.
-
-    A large landing table is already split into many scan tasks and is
-    returned unchanged.  A small one stored as a single row group would
-    otherwise be parsed by one task while the others idle; it is spread
-    round-robin over the default parallelism first.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own split.
-        return df
-    return df.repartition(slots) if partitions < slots else df
-
-
 def table_path(folder: str, name: str) -> str:
     folder = folder.rstrip("/")
     return f"{folder}/{name}.parquet"

@@ -2,9 +2,11 @@
 
 import json
 
-from builders import LINES, STATIONS, LandingBuilder, at, record, routes
+from builders import LINES, MESSAGE_SCHEMA, STATIONS, LandingBuilder, at, record, routes
 
+from railboard.operators import bronze
 from railboard.plans import poll_views, silver_views
+from railboard.sources import messages
 from railboard.sources.tables import Landing
 
 
@@ -159,3 +161,23 @@ def test_strict_decoding_fails_on_a_bad_message(spark, tmp_path):
     with pytest.raises(StrictModeError):
         silver_views.message_events(spark, bad, strict=True)
     assert silver_views.message_events(spark, bad).count() == 1
+
+
+def test_only_whole_json_objects_decode_and_bodies_keep_their_type(spark):
+    # Envelopes and broken values made up for the test.
+    envelope = {
+        "ingestion_batch_id": "b1", "fetched_at": "2026-03-02T05:00:00+0530", "source_name": "lines",
+        "request_params": {"n": 5}, "response_body": "maintenance ",
+    }
+    text = json.dumps(envelope)
+    broken = [text + end for end in (" garbage", "}", "]}", text, "," + text, ', "x": 1')] + [text[:-3], text.replace('"', "'")]
+    values = [text, f"  {text}\n", json.dumps(envelope | {"response_body": '{"Lines":[]}'}), *broken]
+    rows = [("t", 0, k, None, "k", value) for k, value in enumerate(values)]
+    landed = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    for classify in (messages.classify_position_messages, messages.classify_snapshot_messages):
+        reasons = [r["reason"] for r in classify(landed).orderBy("kafka_offset").collect()]
+        assert reasons == [None] * 3 + ["invalid JSON"] * len(broken)
+    bodies = [r["response_body"] for r in messages.decode_snapshot_messages(landed).orderBy("kafka_offset").collect()]
+    assert [json.loads(b) for b in bodies] == ["maintenance ", "maintenance ", '{"Lines":[]}']
+    raw = bronze.raw_rows_from_snapshot_messages(messages.classify_snapshot_messages(landed)).collect()
+    assert [json.loads(r["request_params"]) for r in raw] == [{"n": 5}] * 3

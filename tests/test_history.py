@@ -7,7 +7,7 @@ from builders import LINES, STATIONS, LandingBuilder, at, record, routes
 from oracles import multiset_diff, rows_of_spark
 from pyspark.sql import functions as F
 
-from railboard.operators import health
+from railboard.operators import bronze, health
 from railboard.operators.asof import asof_backward
 from railboard.operators.board import build_board
 from railboard.operators.events import latest_positions
@@ -54,15 +54,16 @@ def test_line_history_backfill_equals_a_board_per_minute(spark, tmp_path):
 def test_feed_health_backfill_equals_newest_row_per_sample(spark, tmp_path):
     folder = busy_landing(spark, tmp_path)
     got = rows_of_spark(gold_views.feed_health_backfill(spark, folder))
-    raw, times = gold_views._message_raw_rows(spark, folder)
+    land = MessageFeed(spark, folder).landing
+    raw = bronze.raw_rows_from_messages(land.position_messages, land.reference_messages).collect()
+    times = {r["fetched_at"] for r in raw if r["source_name"] == "train_positions"}
     expected = []
-    for t in [r["fetched_at"] for r in times.distinct().collect()]:
-        upto = raw.where(F.col("fetched_at") <= F.lit(t))
-        for row in health.feed_health(upto, t).collect():
-            expected.append(
-                (row["source_name"], t, row["latest_record_count"], row["latest_response_status"], row["latest_content_hash"], t)
-            )
-    extra, missing = multiset_diff(got, [tuple(x) for x in expected])
+    for t in times:
+        for source in {r["source_name"] for r in raw if r["fetched_at"] <= t}:
+            upto = [r for r in raw if r["source_name"] == source and r["fetched_at"] <= t]
+            r = max(upto, key=lambda r: (r["fetched_at"], r["ingestion_batch_id"], r["record_index"] or 0))
+            expected.append((f"metro_{source}", t, r["record_count"], r["response_status"], r["content_hash"], t))
+    extra, missing = multiset_diff(got, expected)
     assert not extra and not missing, (extra[:2], missing[:2])
 
 

@@ -84,8 +84,9 @@ def test_board_plan_has_no_python_udf_or_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # No unpartitioned window or sort: nothing is gathered into a single partition.
     assert "SinglePartition" not in plan
-    # The latest event per train is a hash aggregation (partial, then final), not a window over all rows.
-    assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    # The latest event per train is an aggregation with a partial step in each task, not a window over all rows.
+    latest = _plan(feed.latest)
+    assert "partial_max" in latest and "Window" not in latest
 
 
 def test_feed_quality_counts_invalid_and_duplicate_records(spark, tmp_path):
@@ -127,3 +128,28 @@ def test_backfill_plans_stay_partitioned(spark):
         assert "SinglePartition" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "EvalPython" not in plan
+
+
+def test_queries_store_at_most_one_row_per_train(spark, tmp_path, monkeypatch):
+    from builders import LandingBuilder, at, record
+
+    from railboard.plans import board_views, feeds, gold_views, silver_views
+
+    b = LandingBuilder()
+    for k in range(5):
+        b.position_poll_messages(f"p{k}", at(k), [record("T1", k), record("T2", k)])
+    b.position_poll_messages("p5", at(9), [record("T1", None)])  # invalid, yet the newest
+    folder = b.write(spark, tmp_path)
+    stored = {}
+
+    def counted(df, label):
+        stored[label] = df.count()
+        return df
+
+    monkeypatch.setattr(feeds, "materialize", counted)
+    for query in (silver_views.message_events, board_views.latest_positions, gold_views.ingest_lag):
+        query(spark, folder).collect()
+    assert stored == {}
+    board = board_views.train_board(spark, folder).collect()
+    assert stored == {"trains": 2, "snapshots": 0}
+    assert {(r["train_id"], (r["refreshed_at"] - r["last_seen_at"]).seconds) for r in board} == {("T1", 5), ("T2", 5)}
