@@ -8,7 +8,7 @@ compact JSON envelopes with NULL fields written as ``null``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railboard.functions import jsonpath as J
@@ -145,6 +145,11 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None
     messages.write.mode(mode).partitionBy("topic").parquet(path)
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Messages that ``write_messages`` left in a folder, of all topics."""
+    return spark.read.schema("topic string, key string, value string").parquet(path).select("topic", "key", "value")
+
+
 def write_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Broker sink: keys and values as UTF-8 text, the topic taken from each row.
 

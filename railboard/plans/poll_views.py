@@ -8,6 +8,7 @@ from railboard.operators import bronze
 from railboard.operators import publish
 from railboard.operators.health import DEFAULT_AGENCY
 from railboard.sources import polls as poll_ops
+from railboard.session import new_run_dir
 from railboard.sources.tables import POLL_COLUMNS, Landing
 
 
@@ -43,9 +44,11 @@ def snapshot_messages(spark: SparkSession, folder: str, agency: str = DEFAULT_AG
 
 
 def message_publish(spark: SparkSession, folder: str, agency: str = DEFAULT_AGENCY) -> DataFrame:
-    """``topic, key, value`` messages for every landed poll, ready for a topic or folder sink."""
+    """Publish every landed poll as ``topic, key, value`` messages to a new folder; return them as written."""
     land = Landing(spark, folder)
-    return publish.publish_messages(land.position_polls, land.reference_polls, agency)
+    topics = new_run_dir(spark, "topics")
+    publish.write_messages(publish.publish_messages(land.position_polls, land.reference_polls, agency), topics)
+    return publish.read_messages(spark, topics)
 
 
 def poll_bronze_load(spark: SparkSession, folder: str, base_url: str = "") -> DataFrame:

@@ -181,3 +181,15 @@ def test_only_whole_json_objects_decode_and_bodies_keep_their_type(spark):
     assert [json.loads(b) for b in bodies] == ["maintenance ", "maintenance ", '{"Lines":[]}']
     raw = bronze.raw_rows_from_snapshot_messages(messages.classify_snapshot_messages(landed)).collect()
     assert [json.loads(r["request_params"]) for r in raw] == [{"n": 5}] * 3
+
+
+def test_published_messages_read_back_without_rejects(spark, tmp_path):
+    b = LandingBuilder()
+    b.position_poll("p1", at(0), {"TrainPositions": [record("T1", 1), record(None, 2)]})
+    b.reference_poll("stations", "s1", at(0), STATIONS)
+    written = poll_views.message_publish(spark, b.write(spark, tmp_path))
+    landed = written.selectExpr("topic", "0 AS kafka_partition", "0L AS kafka_offset", "current_timestamp() AS broker_ts", "key", "value")
+    positions = messages.decode_position_messages(landed.where("topic = 'metro.train_positions.raw'")).collect()
+    assert {(r["key"], r["train_id"], r["circuit_id"]) for r in positions} == {("T1", "T1", 1), ("p1", None, 2)}
+    stations = messages.decode_snapshot_messages(landed.where("topic = 'metro.stations.raw'")).collect()
+    assert [json.loads(r["response_body"]) for r in stations] == [STATIONS] and written.count() == 3
