@@ -60,7 +60,7 @@ def last_success(status: Column, fetched_at: Column) -> Column:
 
 
 def newest_raw_per_source(raw: DataFrame) -> DataFrame:
-    """One row per raw source: the newest row's health fields (hash aggregation)."""
+    """One row per raw source: the newest row's health fields."""
     newest = F.max_by(F.struct(*HEALTH_FIELDS), F.struct(*RAW_ORDER)).alias("n")
     return raw.groupBy("source_name").agg(newest).select("source_name", "n.*")
 
