@@ -4,7 +4,8 @@ The mix is a schedule of slots, all of one length. Slot n belongs to the source
 interval holds the fraction of n times the golden ratio. Such points fill the interval as evenly as
 can be, so each stretch of the schedule, not just the whole, has the wanted proportions. The words of
 each source, in shuffled order, are cut into equal blocks; the source's slots take them in turn, and
-start again at the first when all are used.
+start again at the first when all are used. A source with fewer than ``FEW`` slots would miss its target by
+too much, or get none at all: it gives exactly its target instead, as whole repeats and the start of its shuffled order.
 
 Targets: sources share all words by weight, but none gets more than ``REPEATS`` times its own; what is
 over goes to the others by weight.
@@ -26,6 +27,8 @@ from railboard.llm.components import saved
 REPEATS = 3
 #: The most slots of a schedule. More slots follow the shares more closely; blocks get shorter.
 SLOTS = 1 << 18
+#: With so many slots, one more or less changes what a source gives by a thousandth.
+FEW = 1000
 GOLDEN = 0.6180339887498949
 CELLS = 1024
 
@@ -60,9 +63,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first, last = F.expr("((offset + 1) * blocks - 1) div source_size"), F.expr("((offset + size) * blocks - 1) div source_size")
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
     pieces = pieces.withColumn("words", F.least(cut("block + 1"), F.expr("offset + size")) - F.greatest(cut("block"), F.col("offset")))
+    few = F.col("target") * slots < F.lit(float(FEW * words))
+    want = F.round("target").cast("long")
+    started = F.greatest(F.lit(0), F.least(want % F.col("source_size") - F.col("offset"), F.col("size")))
+    exact = F.when(few & (F.col("size") > 0), F.floor(want / F.col("source_size")) * F.col("size") + started)
     taken = pieces.join(used, ["rank", "block"]).groupBy("rank", "offset").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    out = placed.join(taken, (placed["rank"] == taken["rank"]) & (placed["offset"] == taken["offset"]) & (placed["size"] > 0), "left")
-    return out.select("id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    out = placed.withColumn("exact", exact).join(taken, (placed["rank"] == taken["rank"]) & (placed["offset"] == taken["offset"]) & (placed["size"] > 0), "left")
+    return out.select("id", "size", "source_size", "target", F.coalesce("exact", "taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def schedule(sources: DataFrame, slots: int) -> DataFrame:

@@ -124,6 +124,13 @@ def test_source_mix(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_tiny_sources_beside_a_huge_one_reach_their_targets(spark):
+    huge = spark.range(4).select("id", F.expr("repeat('a ', 5000000)").alias("text"), F.lit("a").alias("source"))
+    tiny = spark.range(10, 50).select("id", F.expr("repeat('b ', int(id % 4))").alias("text"), F.concat(F.lit("b"), F.expr("id div 10")).alias("source"))
+    mix = mixing.mix_sources(huge.union(tiny), "id").where("id >= 10").groupBy(F.expr("id div 10"), "target").agg(F.sum("taken").alias("taken"))
+    assert sorted((r.target, r.taken) for r in mix.collect()) == [(39, 39), (39, 39), (51, 51), (51, 51)]
+
+
 def test_quality_measures(docs, empty):
     got = by_id(quality_rules.judge(docs))
     for k, text in enumerate(make_texts()):
