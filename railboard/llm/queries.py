@@ -15,7 +15,7 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def substring_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:
     """For each document how many of its words stand earlier in the corpus, and a digest of the rest."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    digest = F.sha2(F.coalesce(substring_dedup.joined_words(F.col("text")), F.lit("")).cast("binary"), 256)
     return substring_dedup.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -13,18 +13,16 @@ windows are judged on the input, not on what is left.
 
 The text is shuffled once; all three steps read the same shuffle.
 
-Defined cases: a null text stays null and has no words; documents shorter than the window stay whole,
-though in ``keep`` form white space becomes single spaces; rows with equal ids are ordered by their text;
+Defined cases: a null text stays null and has no words; documents shorter than the window stay whole; rows with equal ids are ordered by their text;
 a null id comes last; an empty table gives an empty table; other columns pass through, whatever their names.
 """
 
 from __future__ import annotations
 
-from itertools import compress
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from railboard.llm import blocks as b
 
@@ -35,7 +33,8 @@ BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
     """The rows of docs with repeated passages cut from the text, and the counts n_words and n_removed.
 
-    The kept words are joined by one space. The columns keep their order; a column of docs named like a
+    A run of removed words is cut from its first byte to its last; all other bytes stay, line breaks and the
+    white space around the run among them. ``joined_words`` gives the kept words alone. The columns keep their order; a column of docs named like a
     count gives way to it.
     """
     docs = docs.drop("n_words", "n_removed")
@@ -50,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         if not table.num_rows:
             return b.payloads([])
         table = b.in_order(table)
-        (key, check), at, word_offsets = window_keys(table["text"], width, BASES, places=True)
+        (key, check), at, word_offsets, _ = window_keys(table["text"], width, BASES, places=True)
         maybe = np.flatnonzero(b.levels(key, answers, shards))
         first = maybe[~_later_copies(key[maybe], check[maybe])]
         shard = b.shard_of(key[first], shards)
@@ -71,19 +70,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         if not table.num_rows:
             return pa.table({n: pa.array([], k) for n, k in zip(out_names, out_kinds(table), strict=True)})
         table = b.in_order(table)
-        (key, check), at, word_offsets = window_keys(table["text"], width, BASES, places=True)
+        (key, check), at, word_offsets, (starts, ends, offsets) = window_keys(table["text"], width, BASES, places=True)
         repeated = [at[_later_copies(key, check)]]
         for data in answers["data"]:
             doc, place = b.unpack(data.as_buffer())
             repeated.append(word_offsets[doc] + place)
         removed = covered(np.concatenate(repeated), width, int(word_offsets[-1]))
         texts, counts = [], np.add.reduceat(np.append(removed, False), word_offsets[:-1]) * (np.diff(word_offsets) > 0)
-        for text, lo, hi, n in zip(table["text"].cast(pa.binary()), word_offsets[:-1], word_offsets[1:], counts, strict=True):
-            words = text.as_py()
-            if words is not None:
-                words = words.split()
-                words = b" ".join(compress(words, (~removed[lo:hi]).tolist()) if n else words)
-            texts.append(words)
+        for text, first, lo, hi, n in zip(table["text"].cast(pa.binary()), offsets[:-1], word_offsets[:-1], word_offsets[1:], counts, strict=True):
+            text = text.as_py()
+            if n:
+                edges = np.flatnonzero(np.diff(removed[lo:hi], prepend=False, append=False)) + lo
+                cuts = zip([0, *(ends[edges[1::2] - 1] - first)], [*(starts[edges[::2]] - first), len(text)], strict=True)
+                text = b"".join(text[x:y] for x, y in cuts)
+            texts.append(text)
         columns = [table["id"], pa.array(texts, pa.binary()).cast(pa.string())]
         columns += [table["rest"]] if "rest" in table.column_names else []
         return pa.table(dict(zip(out_names, [*columns, np.diff(word_offsets), counts.astype(np.int64)], strict=True)))
@@ -103,14 +103,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     return b.restore(out, docs, id_col, text_col, ["n_words", "n_removed"])
 
 
+def joined_words(text: Column) -> Column:
+    """The words of text, joined by one space."""
+    return F.trim(F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", " "))
+
+
 def window_keys(texts: pa.ChunkedArray, width: int, bases: tuple[int, ...], places: bool = False):
-    """One hash array for each base, for all windows in text order; with places also their first words."""
+    """One hash array for each base, for all windows in text order; with places also their first words,
+    each text's first word, and the first byte and end of each word and the first byte of each text."""
     data, offsets = b.text_bytes(texts)
     starts, ends, word_offsets = b.split_words(data, offsets, b.is_space(data))
     hashes = b.word_hashes(data, starts, ends)
     at = b.whole_windows(word_offsets, width)
     keys = [b.window_hashes(hashes, width, base)[at] for base in bases]
-    return (keys, at, word_offsets) if places else keys
+    return (keys, at, word_offsets, (starts, ends, offsets)) if places else keys
 
 
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:

@@ -45,6 +45,27 @@ def by_id(df, key="doc_id"):
     return {row[key]: row for row in df.collect()}
 
 
+def cut_words(text, removed):
+    """text without its removed words and what stands between two of them."""
+    words, out, end = list(re.finditer(r"[^\x20\x09-\x0D]+", text)), "", 0
+    for k, word in enumerate(words):
+        if not removed[k]:
+            out += text[end : word.end()]
+        elif k == 0 or not removed[k - 1]:
+            out += text[end : word.start()]
+        end = word.end()
+    return out + text[end:]
+
+
+def test_passages_are_cut_out_of_the_text_as_it_stands(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [(1, f"One\n\n  two\tthree \n{passage}\n"), (2, f"\nÉine  Zeile\n\n{passage}\n\n\tEnde\n"), (3, " a\n b ")]
+    out = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = by_id(out.withColumn("words", substring_dedup.joined_words(F.col("text"))))
+    assert [got[k].text for k in (1, 2, 3)] == [rows[0][1], "\nÉine  Zeile\n\n\n\n\tEnde\n", " a\n b "]
+    assert got[2].words == "Éine Zeile Ende"
+
+
 def test_repeated_passages(docs, empty):
     got, seen = by_id(substring_dedup.remove_repeated_passages(docs)), set()
     assert got[5].block == 5 and got[5].id == "clash"
@@ -56,8 +77,9 @@ def test_repeated_passages(docs, empty):
             if window in seen:
                 removed[i : i + 20] = [True] * 20
             seen.add(window)
-        kept = None if text is None else " ".join(w for w, out in zip(words, removed, strict=True) if not out)
-        assert (got[k].text, got[k].n_words, got[k].n_removed) == (kept, len(words), sum(removed))
+        kept = " ".join(w for w, out in zip(words, removed, strict=True) if not out)
+        assert (" ".join(split(got[k].text)), got[k].n_words, got[k].n_removed) == (kept, len(words), sum(removed))
+        assert got[k].text == (cut_words(text, removed) if text else text)
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
