@@ -42,13 +42,14 @@ def cycling_weights(rank: Column) -> Column:
     return ((rank - 1) % 3 + 1).cast("double")
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=cycling_weights) -> DataFrame:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=cycling_weights, order_col: str | None = None) -> DataFrame:
     """Columns id, size, source_size, target (of the source) and taken (words the mix takes), for each row.
 
-    weights turns the rank of a source, in order of its name, into its weight.
+    weights turns the rank of a source, in order of its name, into its weight. The hash of order_col, or else
+    of the id, gives the order within a source.
     """
-    id_, source, text = (F.col(f"`{c}`") for c in (id_col, source_col, text_col))
-    sized = saved(docs.select(id_.alias("id"), source.alias("source"), word_count(text).alias("size")))
+    id_, source, text, order = (F.col(f"`{c}`") for c in (id_col, source_col, text_col, order_col or id_col))
+    sized = saved(docs.select(id_.alias("id"), order.alias("order"), source.alias("source"), word_count(text).alias("size")))
     sources = saved(_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
     words = sources.agg(F.sum("source_size")).first()[0] or 0
     slots = min(SLOTS, words)
@@ -105,12 +106,12 @@ def _targets(sources: DataFrame, weights) -> DataFrame:
 def _placed(sized: DataFrame) -> DataFrame:
     """sized with offset, the number of words before each document in its source's shuffled order."""
     buckets = 4 * int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64("id", F.lit("mix"))
+    key = F.xxhash64("order", F.lit("mix"))
     sized = sized.withColumn("key", key).withColumn("bucket", F.expr(f"pmod(shiftright(key, 16), {buckets})"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     totals = sized.groupBy("rank", "bucket").agg(F.sum("size").alias("all"))
     past = F.sum("all").over(before(Window.partitionBy("rank").orderBy("bucket")))
     totals = totals.select("rank", "bucket", F.coalesce(past, F.lit(0)).alias("past"))
-    own = F.sum("size").over(before(Window.partitionBy("rank", "bucket").orderBy("key", "id", "size")))
+    own = F.sum("size").over(before(Window.partitionBy("rank", "bucket").orderBy("key", "order", "size", "id")))
     placed = sized.withColumn("own", F.coalesce(own, F.lit(0))).join(totals, ["rank", "bucket"])
     return placed.select("id", "size", "rank", "source_size", "target", "blocks", (F.col("past") + F.col("own")).alias("offset"))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railboard.llm import blocks as b
 
@@ -94,7 +95,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def out_kinds(table: pa.Table) -> list[pa.DataType]:
         return [pa.int64(), pa.string(), *(table.schema.field(c.name).type for c in rest), pa.int64(), pa.int64()]
 
-    schema = "id long, text string, " + "".join(f"rest {c.dataType.simpleString()}, " for c in rest) + "n_words long, n_removed long"
+    schema = T.StructType().add("id", "long").add("text", "string")
+    for c in rest:
+        schema = schema.add("rest", c.dataType)
+    schema = schema.add("n_words", "long").add("n_removed", "long")
     grouped = dealt.groupBy("block")
     estimates = b.ask_shards(grouped.applyInArrow(ask_estimates, b.PAYLOAD), b.merge_sketches)
     firsts = grouped.cogroup(estimates.groupBy("block")).applyInArrow(ask_firsts, b.PAYLOAD)
