@@ -13,6 +13,10 @@ id, or earlier in the same one) is removed. Strings never cross documents; overl
    Suffixes that are equal to this depth stand together; with the places of the phrases in the parse
    this gives the first one in corpus order. All others are repeats.
 
+A passage in very many documents meets each one's own text, which gives as many distinct phrases with the same
+51 bytes. Phrases with such bytes are split into their strings. A block sends the first of each, by its hash, and
+the strings are dealt out one by one, so that no shard gets all of them.
+
 The order of all suffixes is never gathered in one place: a shard orders those that can be equal.
 
 Defined cases: a null text stays null; texts under 100 bytes stay whole; rows with equal ids are ordered
@@ -32,6 +36,8 @@ WIDTH = 100
 REACH = 50
 #: Bytes after a trigger that every string with this trigger holds.
 SHARED = WIDTH - REACH + 1
+#: Phrases are split from this level of their estimated count on: 2**12.
+HOT = 8 * 12
 #: Bytes that are parsed at a time; longer documents are parsed whole.
 CHUNK = 2_000_000
 
@@ -57,15 +63,18 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         table = b.in_order(table)
         data, offsets = b.text_bytes(table["text"])
         start, strings, key = parse(data, offsets)
-        maybe = np.flatnonzero(b.levels(key, answers, shards))
-        start, strings, key = start[maybe], strings[maybe], key[maybe]
-        first = np.flatnonzero(~_later_copies(b.word_hashes(data, start, start + strings + WIDTH - 1)))
+        level = b.levels(key, answers, shards)
+        maybe = np.flatnonzero(level)
+        start, strings, key, level = start[maybe], strings[maybe], key[maybe], level[maybe]
+        new = ~_later_copies(b.word_hashes(data, start, start + strings + WIDTH - 1))
+        hot, first = new & (level >= HOT), np.flatnonzero(new & (level < HOT))
+        ids, block = b.ids_of(table), table["block"][0].as_py()
+        rows = split_phrases(data, offsets, start[hot], strings[hot], key[hot], ids, block, shards)
         shard = b.shard_of(key[first], shards)
         order = np.argsort(shard, kind="stable")
         first, shard = first[order], shard[order]
         start, strings, key = start[first], strings[first], key[first]
         doc = np.searchsorted(offsets, start, "right") - 1
-        ids, block, rows = b.ids_of(table), table["block"][0].as_py(), []
         for k, s in b.by_shard(shard, shards):
             place = (start[s] - offsets[doc[s]]).astype(np.uint32)
             phrases = data[_ranges(start[s], strings[s] + WIDTH - 1)]
@@ -103,7 +112,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     grouped = dealt.groupBy("block")
     estimates = b.ask_shards(grouped.applyInArrow(ask_estimates, b.PAYLOAD), b.merge_sketches)
     firsts = grouped.cogroup(estimates.groupBy("block")).applyInArrow(ask_firsts, b.PAYLOAD)
-    answers = b.ask_shards(firsts, repeats_in_dictionary)
+    answers = b.ask_shards(firsts, repeats_in_shard)
     out = grouped.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
     return b.restore(out, docs, id_col, text_col, counts)
 
@@ -136,6 +145,28 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def split_phrases(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, strings: np.ndarray, key: np.ndarray, ids: np.ndarray, block: int, shards: int) -> list[tuple[int, int, bytes]]:
+    """The first of each string in the phrases, for the shard of its hash; the block's other ones are marked already."""
+    if not len(start):
+        return []
+    at, of = _ranges(start, strings), np.repeat(np.arange(len(start)), strings)
+    whole = b.word_hashes(data, at, at + WIDTH)
+    again = _later_copies(whole)
+    marks = np.zeros(len(start), np.uint64)
+    np.bitwise_or.at(marks, of[again], np.uint64(1) << (at - start[of])[again].astype(np.uint64))
+    doc = np.searchsorted(offsets, start, "right") - 1
+    some = marks > 0
+    rows = [(block, block, b.pack(doc[some].astype(np.uint32), (start - offsets[doc])[some].astype(np.uint32), marks[some]))]
+    first = np.flatnonzero(~again)
+    first = first[np.argsort(whole[first], kind="stable")]
+    at, of, whole = at[first], of[first], whole[first]
+    doc, short = doc[of], (key[of] >> np.uint64(32)).astype(np.uint32)
+    place = (at - offsets[doc]).astype(np.uint32)
+    for k, s in b.by_shard(b.shard_of(whole, shards), shards):
+        rows.append((k, block, b.pack(whole[s], short[s], ids[doc[s]], place[s], doc[s].astype(np.uint32))))
+    return rows
+
+
 def suffix_classes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The rank of the suffix at each place of at among those of text, to a depth of WIDTH bytes.
 
@@ -148,6 +179,31 @@ def suffix_classes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.unique(rank[at] << np.uint64(32) | rank[at + WIDTH - depth], return_inverse=True)[1]
 
 
+def repeats_in_shard(asked: list[bytes]) -> list[bytes]:
+    """Answers to phrases (six arrays), to single strings (five), and to marks (three), which go back as they are."""
+    kinds, out = [len(b.unpack(x)) for x in asked], [bytes(memoryview(x)) if len(b.unpack(x)) == 3 else b"" for x in asked]
+    for kind, answer in ((6, repeats_in_dictionary), (5, repeated_strings)):
+        mine = [k for k, x in enumerate(kinds) if x == kind]
+        for k, data in zip(mine, answer([asked[k] for k in mine]) if mine else [], strict=True):
+            out[k] = data
+    return out
+
+
+def repeated_strings(asked: list[bytes]) -> list[bytes]:
+    """For each block its strings that start earlier in the corpus: document, place, and one bit."""
+    parts = [b.unpack(x) for x in asked]
+    whole, short, ids, place, _ = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort((place, ids, short, whole))
+    later = np.zeros(len(order), bool)
+    later[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (short[order[1:]] == short[order[:-1]])
+    out, done = [], 0
+    for *_, at, doc in parts:
+        mine = later[done : done + len(at)]
+        done += len(at)
+        out.append(b.pack(doc[mine], at[mine], np.ones(mine.sum(), np.uint64)) if mine.any() else b"")
+    return out
+
+
 def repeats_in_dictionary(asked: list[bytes]) -> list[bytes]:
     """For each block its phrases that hold repeats: document, place, and a bit for each string."""
     parts = [b.unpack(x) for x in asked]

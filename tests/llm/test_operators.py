@@ -83,7 +83,9 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
-def test_repeated_strings(docs, empty):
+@pytest.mark.parametrize("hot", [1, suffix_dedup.HOT])
+def test_repeated_strings(docs, empty, monkeypatch, hot):
+    monkeypatch.setattr(suffix_dedup, "HOT", hot)
     got, seen = by_id(suffix_dedup.remove_repeated_strings(docs)), set()
     for k, text in enumerate(make_texts()):
         data = (text or "").encode()
@@ -98,6 +100,25 @@ def test_repeated_strings(docs, empty):
     assert suffix_dedup.remove_repeated_strings(empty).count() == 0
 
 
+class Frames(list):
+    """A list of DataFrames that tasks get as an empty one."""
+
+    def __reduce__(self):
+        return list, ()
+
+
+def test_a_common_passage_is_dealt_to_all_shards(spark, monkeypatch):
+    asked, ask = Frames(), suffix_dedup.b.ask_shards
+    monkeypatch.setattr(suffix_dedup.b, "ask_shards", lambda df, answer: asked.append(df) or ask(df, answer))
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    passage = letters(400)
+    docs = spark.createDataFrame([(k, letters(120) + passage + letters(120)) for k in range(6000)], "doc_id long, text string")
+    suffix_dedup.remove_repeated_strings(docs)
+    sent = [r[1] for r in asked[1].groupBy("shard").agg(F.sum(F.length("data"))).collect()]
+    assert max(sent) < 0.25 * sum(sent)
+
+
 def test_near_duplicate_groups(docs, empty):
     sets = []
     for text in make_texts():
