@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import decontamination, html_text, jaccard_join, language_id, mixing, quality_classifier, quality_rules, substring_dedup, suffix_dedup, url_filter
+from railboard.llm import decontamination, html_text, jaccard_join, language_id, lexical_search, mixing, quality_classifier, quality_rules, substring_dedup, suffix_dedup, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +86,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page as plain text."""
     out = html_text.main_text(_read(spark, folder, "pages"), html_text.train())
     return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    found = lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
