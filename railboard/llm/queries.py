@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railboard.llm import decontamination, html_text, jaccard_join, language_id, lexical_search, mixing, quality_classifier, quality_rules, substring_dedup, suffix_dedup, url_filter
+from railboard.llm import class_model, decontamination, html_text, jaccard_join, language_id, lexical_search, mixing, quality_classifier, quality_rules, substring_dedup, suffix_dedup, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,3 +92,10 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that rank highest for the words of each benchmark item."""
     found = lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document by word classes; a tenth of all documents is never learnt from."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    tenth = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return class_model.score(docs, tenth).select("doc_id", tenth.alias("held_out"), *class_model.RESULTS)
