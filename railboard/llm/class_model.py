@@ -44,6 +44,8 @@ ADDED = 0.1
 #: Bytes of text whose words are counted at a time, and words that get a class at a time.
 SLICE = 16_000_000
 WORDS = 50_000
+#: Blocks whose transitions are added up by one task, before the sums of all are.
+TOGETHER = 64
 
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
@@ -70,15 +72,17 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         return word_classes(asked, core, classes, fits)
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
-        cells = transitions(table, answers) if table.num_rows else np.zeros(1, np.int64)
-        # The first cell is always sent, so that there is a model even without training texts.
-        at = np.union1d([0], np.flatnonzero(cells))
-        return pa.table({"cell": at, "n": cells[at]})
+        if not table.num_rows:
+            return b.payloads([])
+        block = table["block"][0].as_py()
+        return b.payloads([(block // TOGETHER, block, b.pack(transitions(table, answers)))])
+
+    def add(table: pa.Table) -> pa.Table:
+        return b.payloads([(0, 0, b.pack(_sum(table)))])
 
     def send(table: pa.Table) -> pa.Table:
-        cells = np.zeros(CLASSES * (CLASSES + 1), np.int64)
-        cells[table["cell"].to_numpy()] = table["n"].to_numpy()
-        return b.payloads([(shards, block, b.pack(cells)) for block in range(shards)])
+        total = b.pack(_sum(table))
+        return b.payloads([(shards, block, total) for block in range(shards)])
 
     def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -90,13 +94,16 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         schema = schema.add(name, kind)
     # Dealt out at once, as two steps read the answers and the shards should work them out only once.
     answers = b.ask_shards(dealt.groupBy("block").applyInArrow(ask, b.PAYLOAD), answer).repartition(shards, "block")
-    counted = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(count, "cell long, n long")
-    cells = counted.groupBy("cell").agg(F.sum("n").alias("n"))
-    model = cells.select("cell", "n", F.lit(0).alias("all")).groupBy("all").applyInArrow(send, b.PAYLOAD)
+    counted = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(count, b.PAYLOAD)
+    model = counted.groupBy("shard").applyInArrow(add, b.PAYLOAD).groupBy("shard").applyInArrow(send, b.PAYLOAD)
     out = dealt.groupBy("block").cogroup(answers.union(model).groupBy("block")).applyInArrow(rate, schema)
     return out.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *(F.col("rest").getField(c).alias(c) for c in others), *RESULTS)
 
 
+def _sum(table: pa.Table) -> np.ndarray:
+    return sum(b.unpack(x.as_buffer())[0] for x in table["data"])
+
+
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
 
