@@ -14,14 +14,13 @@ steps, each a DataFrame job:
 6. feed state (newest raw row per source) merged and feed health rebuilt;
 7. optionally, line and feed history sampled at a given time.
 
-Every step reads what earlier loads committed and writes its own load, and
-the caller commits the load at the end.  Work per load is proportional to the
-load plus the keyed state (trains, stations, sources), never to the whole
-history, except for the anti-join against stored events, which reads only
-event hashes of the load's dates.
-
-Several jobs may run on the same tables.  Reference snapshots should come
-from one of them at a time, as stations and lines are changed in order.
+Several jobs may run on the same tables at once, in any order.  Steps 1, 2, 4
+and the newest raw row per source are merged by taking a maximum, so it
+doesn't matter which job commits first.  The rest (``settle``) follows from
+the tables of all jobs and is done again if another job commits meanwhile.
+Work per load is proportional to the load plus the keyed state (trains,
+stations, sources), never to the whole history, except for the anti-join
+against stored events, which reads only event hashes of the load's dates.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from railboard.operators import health
 from railboard.operators import dimensions as dim_ops
 from railboard.operators import events as event_ops
 from railboard.operators.board import build_board, max_instant_micros, as_of_column
-from railboard.plans.warehouse import Load, Warehouse
+from railboard.plans.warehouse import Load, Snapshot, Warehouse
 from railboard.sources.messages import raise_if_any
 
 RAW = "raw"
@@ -61,6 +60,8 @@ EVENT_SCHEMA = (
     "train_number string, line_code string, direction_num int, circuit_id int, destination_station_code string, "
     "seconds_at_location int, service_type string, car_count int, is_valid boolean, validation_error string"
 )
+SNAPSHOT_SCHEMA = "source_name string, fetched_at timestamp, ingestion_batch_id string, response_status int, body_text string"
+ROUTE_SCHEMA = "line_code string, track_num int, seq_num int, circuit_id int, station_code string, source_batch_id string"
 
 
 @dataclass
@@ -74,132 +75,113 @@ class RefreshSettings:
 
 def append_raw(load: Load, raw: DataFrame) -> DataFrame:
     """Append this load's raw rows and return them as stored."""
-    return load.write(raw, RAW, ("source_name", "fetch_month"))
+    return load.append(raw, RAW, ("source_name", "fetch_month"))
 
 
 # Reference data ----------------------------------------------------------------
 
 def apply_reference(load: Load, snapshots: DataFrame, settings: RefreshSettings) -> None:
-    """Fold this load's snapshots into stations, lines and routes."""
+    """Fold this load's snapshots into the stations, the lines and the newest routes snapshot."""
     snaps = dim_ops.distinct_snapshots(snapshots)
-    rejects = load.write(dim_ops.reference_rejects(snaps), REFERENCE_REJECTS)
+    rejects = load.append(dim_ops.reference_rejects(snaps), REFERENCE_REJECTS)
     if settings.strict:
         raise_if_any(rejects, "reference snapshots")
 
-    load.write(dim_ops.station_state(snaps, load.before(STATIONS)), STATIONS)
-    load.write(dim_ops.line_state(snaps, load.before(LINES)), LINES)
-
-    # Routes: replaced only by a routes snapshot newer than the one applied.
-    routes_in_load = snaps.where(F.col("source_name") == "standard_routes")
-    newest = dim_ops.latest_snapshot_per_source(routes_in_load).select(
-        "fetched_at", "ingestion_batch_id", "response_status", "body_text", "source_name"
-    )
-    applied = load.before(ROUTES_APPLIED)
+    load.replace(dim_ops.station_state(snaps, load.base.table(STATIONS)), STATIONS)
+    load.replace(dim_ops.line_state(snaps, load.base.table(LINES)), LINES)
+    newest = snaps.where(F.col("source_name") == "standard_routes").select(*dim_ops.SNAPSHOT_COLUMNS)
+    applied = load.base.table(ROUTES_APPLIED)
     candidates = newest if applied is None else newest.unionByName(applied)
-    winner = load.write(dim_ops.latest_snapshot_per_source(candidates), ROUTES_APPLIED)
-    load.write(dim_ops.route_circuits(winner), ROUTES)
-
+    load.replace(dim_ops.latest_snapshot_per_source(candidates), ROUTES_APPLIED)
 
-def current_dimensions(tables: Load | Warehouse) -> dim_ops.Dimensions:
-    def table(name: str, columns: list[str], empty_schema: str) -> DataFrame:
-        df = tables.current(name)
-        if df is None:
-            return tables.spark.createDataFrame([], empty_schema)
-        return df.select(*columns)
 
+def current_dimensions(tables: Load | Snapshot) -> dim_ops.Dimensions:
+    stations, lines, routes = (tables.table(name) for name in (STATIONS, LINES, ROUTES))
+    if routes is None:
+        routes = tables.spark.createDataFrame([], ROUTE_SCHEMA)
+    none = tables.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    # Jobs that ran at the same time leave a version each, which are folded here.
     return dim_ops.Dimensions(
-        stations=table(
-            STATIONS,
-            dim_ops.STATION_COLUMNS,
-            "station_code string, station_name string, lat double, lon double, line_code_1 string, "
-            "line_code_2 string, line_code_3 string, line_code_4 string, station_together_1 string, "
-            "station_together_2 string, source_batch_id string",
-        ),
-        lines=table(
-            LINES,
-            dim_ops.LINE_COLUMNS,
-            "line_code string, display_name string, start_station_code string, end_station_code string, "
-            "internal_destination_1 string, internal_destination_2 string, source_batch_id string",
-        ),
-        routes=table(
-            ROUTES,
-            dim_ops.ROUTE_COLUMNS,
-            "line_code string, track_num int, seq_num int, circuit_id int, station_code string, source_batch_id string",
-        ),
+        stations=dim_ops.station_state(none, stations).select(*dim_ops.STATION_COLUMNS),
+        lines=dim_ops.line_state(none, lines).select(*dim_ops.LINE_COLUMNS),
+        routes=routes,
     )
 
 
 # Events and latest positions -----------------------------------------------------
 
-def apply_positions(load: Load, candidates: DataFrame, fetch_times: DataFrame) -> None:
-    """Insert new events of this load and merge them into the latest-per-train state.
+def advance_clock(load: Load, fetch_times: DataFrame) -> None:
+    """Advance the feed's clock: the newest ``fetched_at`` seen, which is the default reference time."""
+    clock = fetch_times.select(F.col("fetched_at").alias("newest_fetched_at"))
+    before = load.base.table(CLOCK)
+    if before is not None:
+        clock = clock.unionByName(before)
+    load.replace(clock.agg(F.max("newest_fetched_at").alias("newest_fetched_at")), CLOCK)
 
-    ``fetch_times`` (one ``fetched_at`` column) advances the feed's clock: the
-    newest fetch time seen, which is the default reference time.
-    """
+
+def insert_events(load: Load, candidates: DataFrame) -> None:
+    """Insert new events of this load and merge them into the latest-per-train state."""
     # Copies of an event share its poll (the hash covers the batch id) and so
     # its fetch time: stored events are partitioned by UTC fetch date and the
     # anti-join also matches the date, letting Spark prune the stored events
     # to the dates present in this load instead of reading all history.
     new = event_ops.dedupe_events(candidates).withColumn(FETCH_DATE, F.to_date("fetched_at"))
-    stored = load.rows_before(EVENTS)
+    stored = load.base.table(EVENTS)
     if stored is not None:
         # One date range, found with an aggregate, becomes a static partition filter.
         day = F.to_date("fetched_at")
-        first, last = fetch_times.agg(F.min(day), F.max(day)).first()
+        first, last = candidates.agg(F.min(day), F.max(day)).first()
         relevant = stored.where(F.col(FETCH_DATE).between(F.lit(first), F.lit(last)))
         new = new.join(relevant.select("event_hash", FETCH_DATE), ["event_hash", FETCH_DATE], "left_anti")
-    merged = load.write(new, EVENTS, (FETCH_DATE,)).select(*event_ops.EVENT_COLUMNS)
+    merged = load.append(new, EVENTS, (FETCH_DATE,)).select(*event_ops.EVENT_COLUMNS)
 
-    previous = load.before_of_each_job(LATEST)
+    previous = load.base.table(LATEST)
     if previous is not None:
         merged = merged.unionByName(previous)
-    load.write(event_ops.latest_positions(merged), LATEST)
-
-    # Running newest fetch time of the feed (one row), the default reference time.
-    clock = fetch_times.select(F.col("fetched_at").alias("newest_fetched_at"))
-    before = load.before_of_each_job(CLOCK)
-    if before is not None:
-        clock = clock.unionByName(before)
-    load.write(clock.agg(F.max("newest_fetched_at").alias("newest_fetched_at")), CLOCK)
+    load.replace(event_ops.latest_positions(merged), LATEST)
 
 
 def newest_fetch_micros(load: Load) -> int | None:
-    clock = load.current(CLOCK)
+    clock = load.table(CLOCK)
     return None if clock is None else max_instant_micros(clock, "newest_fetched_at")
 
 
 def stored_events(wh: Warehouse) -> DataFrame | None:
-    events = wh.rows(EVENTS)
+    events = wh.current(EVENTS)
     return None if events is None else events.select(*event_ops.EVENT_COLUMNS)
 
 
 # Board and feed health ------------------------------------------------------------
 
 def rebuild_board(load: Load, as_of, settings: RefreshSettings) -> DataFrame:
-    latest = load.current(LATEST)
+    """The board from the newest positions and reference data of all jobs."""
+    if ROUTES_APPLIED in load.written:
+        load.replace(dim_ops.route_circuits(load.table(ROUTES_APPLIED)), ROUTES)
+    latest = load.table(LATEST)
     if latest is None:
         latest = load.spark.createDataFrame([], EVENT_SCHEMA)
-    board = build_board(latest, current_dimensions(load), as_of, settings.stale_after_seconds)
-    return load.write(board, BOARD)
+    board = build_board(event_ops.latest_positions(latest), current_dimensions(load), as_of, settings.stale_after_seconds)
+    return load.replace(board, BOARD)
 
 
-def apply_feed_state(load: Load, raw: DataFrame, as_of, settings: RefreshSettings) -> DataFrame:
-    """Merge this load's raw rows into the newest-row-per-source state; rebuild feed health.
-
-    Without ``as_of`` the reference time is the newest fetch time of any source.
-    """
+def apply_feed_state(load: Load, raw: DataFrame) -> None:
+    """Merge this load's raw rows into the newest-row-per-source state."""
     fields = ["source_name", *health.HEALTH_FIELDS, "ingestion_batch_id", "record_index"]
     rows = raw.select(*fields)
-    previous = load.before_of_each_job(FEED_STATE)
+    previous = load.base.table(FEED_STATE)
     if previous is not None:
         rows = rows.unionByName(previous)
     keep = [c for c in fields if c != "source_name"]
     newest = F.max_by(F.struct(*keep), F.struct(*health.RAW_ORDER)).alias("r")
-    state = load.write(rows.groupBy("source_name").agg(newest).select("source_name", "r.*"), FEED_STATE)
+    load.replace(rows.groupBy("source_name").agg(newest).select("source_name", "r.*"), FEED_STATE)
+
+
+def rebuild_feed_health(load: Load, as_of, settings: RefreshSettings) -> DataFrame:
+    """Feed health of every job's feeds; without ``as_of`` the reference time is the newest fetch time of any source."""
+    state = load.table(FEED_STATE)
     if as_of is None:
         as_of = max_instant_micros(state, "fetched_at")
-    return load.write(health.feed_health(state, as_of, settings.agency), FEED_HEALTH)
+    return load.replace(health.feed_health(state, as_of, settings.agency), FEED_HEALTH)
 
 
 def sample_history(load: Load, board: DataFrame, feed_health: DataFrame, observed_micros: int | None) -> None:
@@ -208,7 +190,7 @@ def sample_history(load: Load, board: DataFrame, feed_health: DataFrame, observe
     A load without positions has no sample time and appends no rows.
     """
     observed = as_of_column(observed_micros)
-    load.write(health.line_activity(board, observed_micros).where(observed.isNotNull()), LINE_HISTORY)
+    load.append(health.line_activity(board, observed_micros).where(observed.isNotNull()), LINE_HISTORY)
     feed_rows = feed_health.where(observed.isNotNull()).select(
         "source_name",
         observed.alias("observed_at"),
@@ -217,15 +199,21 @@ def sample_history(load: Load, board: DataFrame, feed_health: DataFrame, observe
         "latest_content_hash",
         observed.alias("refreshed_at"),
     )
-    load.write(feed_rows, FEED_HISTORY)
+    load.append(feed_rows, FEED_HISTORY)
+
+
+HISTORY_KEYS = {LINE_HISTORY: ["window_start", "line_code"], FEED_HISTORY: ["source_name", "observed_at"]}
 
 
-def history_table(wh: Warehouse, name: str, key: list[str]) -> DataFrame | None:
+def history_table(tables: Snapshot, name: str) -> DataFrame | None:
     """A history table read as last-write-wins per key (the newest load's sample)."""
-    rows = wh.rows(name)
+    rows = tables.rows(name)
     if rows is None:
         return None
-    columns = [c for c in rows.columns if c not in ("load", "sequence")]
+    key = HISTORY_KEYS[name]
+    numbers = [(p["load"], p["number"]) for p in tables.parts(name)]
+    rows = rows.join(tables.spark.createDataFrame(numbers, "load string, number long"), "load")
+    columns = [c for c in rows.columns if c not in ("load", "number")]
     rest = [c for c in columns if c not in key]
-    newest = F.max_by(F.struct(*rest), F.struct("sequence", "load")).alias("r")
+    newest = F.max_by(F.struct(*rest), F.col("number")).alias("r")
     return rows.groupBy(*key).agg(newest).select(*key, "r.*").select(*columns)

@@ -7,6 +7,8 @@ its checkpoint, and Spark replays the micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +29,11 @@ class InterruptedSink(FeedStreamSink):
 
     commits = 0
 
-    def commit(self, load: Load) -> None:
+    def commit(self, load: Load, settle: Callable[[Load], None]) -> None:
         self.commits += 1
         if self.commits == 1:
             raise Interruption("before the commit")
-        super().commit(load)
+        super().commit(load, settle)
         if self.commits == 2:
             raise Interruption("after the commit")
 

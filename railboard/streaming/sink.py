@@ -13,6 +13,7 @@ reaches the board only if it is its train's newest valid event.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -73,27 +74,28 @@ class FeedStreamSink:
         positions = positions.persist(StorageLevel.MEMORY_AND_DISK)
         snapshots = snapshots.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.apply(load, positions, snapshots)
-            self.commit(load)
+            self.land(load, positions, snapshots)
+            self.commit(load, lambda load: self.settle(load, positions))
         finally:
             positions.unpersist()
             snapshots.unpersist()
 
-    def commit(self, load: Load) -> None:
-        load.commit()
+    def commit(self, load: Load, settle: Callable[[Load], None]) -> None:
+        load.commit(settle)
 
-    def apply(self, load: Load, positions: DataFrame, snapshots: DataFrame) -> None:
+    def land(self, load: Load, positions: DataFrame, snapshots: DataFrame) -> None:
+        """Store what the micro-batch brings, whatever other jobs do meanwhile."""
         rejects = positions.where(F.col("reason").isNotNull()).select(*msg.REJECT_COLUMNS).unionByName(
             snapshots.where(F.col("reason").isNotNull()).select(*msg.REJECT_COLUMNS)
         )
-        rejects = load.write(rejects, refresh.REJECTS)
+        rejects = load.append(rejects, refresh.REJECTS)
         if self.settings.strict:
             msg.raise_if_any(rejects, "messages")
 
         raw = bronze.raw_rows_from_position_messages(positions).unionByName(
             bronze.raw_rows_from_snapshot_messages(snapshots)
         )
-        raw_load = refresh.append_raw(load, raw)
+        refresh.apply_feed_state(load, refresh.append_raw(load, raw))
 
         # Snapshots arrive rarely and positions often: each half runs only when
         # the micro-batch carries it, and a table that is skipped keeps its
@@ -101,12 +103,17 @@ class FeedStreamSink:
         decoded_snapshots = snapshots.where(F.col("reason").isNull())
         if not decoded_snapshots.isEmpty():
             refresh.apply_reference(load, dim_ops.snapshots_from_messages(decoded_snapshots), self.settings)
-
         decoded = positions.where(F.col("reason").isNull())
         if not decoded.isEmpty():
-            refresh.apply_positions(load, event_ops.candidates_from_messages(decoded), decoded.select("fetched_at"))
+            refresh.advance_clock(load, decoded.select("fetched_at"))
+
+    def settle(self, load: Load, positions: DataFrame) -> None:
+        """Insert new events and rebuild the board and feed health from the tables of all jobs."""
+        decoded = positions.where(F.col("reason").isNull())
+        if refresh.CLOCK in load.written and not load.is_settled(refresh.EVENTS):
+            refresh.insert_events(load, event_ops.candidates_from_messages(decoded))
         as_of = self._as_of(load)
         board = refresh.rebuild_board(load, as_of, self.settings)
-        feed_health = refresh.apply_feed_state(load, raw_load, as_of, self.settings)
+        feed_health = refresh.rebuild_feed_health(load, as_of, self.settings)
         if self.sample_history:
             refresh.sample_history(load, board, feed_health, max_instant_micros(decoded, "fetched_at"))

@@ -61,3 +61,9 @@ def file_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         # A stream takes a folder or a pattern; as a pattern the path may also name a single file.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def published_message_stream(spark: SparkSession, path: str, topics: list[str]) -> DataFrame:
+    """Messages of ``topics`` from a folder that holds one folder for each topic (``operators.publish.write_messages``)."""
+    use_utc(spark)
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(path).where(F.col("topic").isin(*topics))

@@ -3,8 +3,6 @@
 from builders import LINES, STATIONS, LandingBuilder, at, record, routes
 from oracles import multiset_diff, rows_of_spark
 
-from pyspark.sql import functions as F
-
 from railboard.plans import refresh
 from railboard.plans.batch_refresh import refresh_from_polls
 from railboard.plans.board_views import train_board
@@ -70,10 +68,10 @@ def test_stream_in_several_batches_equals_the_batch_board(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     run_feed_stream(stream, root, str(tmp_path / "checkpoint"))
     wh = Warehouse(spark, root)
-    assert wh.commits().where(F.col("table") == refresh.BOARD).count() == 3
+    assert wh.newest().number == len(wh.newest().parts(refresh.EVENTS)) + 1 == 3
     streamed = rows_of_spark(wh.current(refresh.BOARD))
     assert multiset_diff(streamed, rows_of_spark(train_board(spark, folder))) == ([], [])
-    history = refresh.history_table(wh, refresh.LINE_HISTORY, ["window_start", "line_code"]).collect()
+    history = refresh.history_table(wh.newest(), refresh.LINE_HISTORY).collect()
     assert {r["line_code"] for r in history} == {"ZU"}
 
 
@@ -102,7 +100,7 @@ def test_strict_refresh_fails_on_rejected_elements(spark, tmp_path):
         refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "strict"), settings=strict)
     board = refresh_from_polls(spark, land.position_polls, land.reference_polls, str(tmp_path / "lenient"))
     assert board.count() == 1
-    rejects = Warehouse(spark, str(tmp_path / "lenient")).rows(refresh.REFERENCE_REJECTS).collect()
+    rejects = Warehouse(spark, str(tmp_path / "lenient")).current(refresh.REFERENCE_REJECTS).collect()
     assert [r["element_index"] for r in rejects] == [0]
 
 
@@ -140,7 +138,7 @@ def test_two_streams_share_one_set_of_tables(spark, tmp_path):
     health = wh.current(refresh.FEED_HEALTH).collect()
     assert len(health) == 3 and all(r["refreshed_at"] is not None for r in health)
     wh = stream_tables(spark, tmp_path, folder, ["position_messages"], "positions")
-    sources = {r["source_name"] for r in wh.rows(refresh.RAW).collect()}
+    sources = {r["source_name"] for r in wh.current(refresh.RAW).collect()}
     assert sources == {"stations", "lines", "standard_routes", "train_positions"}
     assert wh.current(refresh.FEED_HEALTH).count() == 4
     assert [r["current_location"] for r in wh.current(refresh.BOARD).collect()] == ["At Harbour Quay"]
@@ -168,9 +166,9 @@ def test_a_stream_goes_on_after_a_batch_of_bad_messages(spark, tmp_path):
     bad.raw_position_message("{cut off", "T1", at(0))  # a broken message, made up for the test
     good.position_poll_messages("p1", at(10), [record("T1", 101)])
     wh = stream_tables(spark, tmp_path, landed(spark, tmp_path, bad, "bad"), ["position_messages"], "one")
-    assert (wh.rows(refresh.REJECTS).count(), wh.rows(refresh.RAW).count()) == (1, 0)
+    assert (wh.current(refresh.REJECTS).count(), wh.current(refresh.RAW).count()) == (1, 0)
     wh = stream_tables(spark, tmp_path, landed(spark, tmp_path, good, "good"), ["position_messages"], "two")
-    assert (wh.rows(refresh.RAW).count(), wh.current(refresh.BOARD).count()) == (1, 1)
+    assert (wh.current(refresh.RAW).count(), wh.current(refresh.BOARD).count()) == (1, 1)
 
 
 def test_an_interrupted_stream_equals_an_uninterrupted_one(spark, tmp_path):
@@ -183,5 +181,5 @@ def test_an_interrupted_stream_equals_an_uninterrupted_one(spark, tmp_path):
     interrupted = run_interrupted(spark, folder)
     whole = stream_tables(spark, tmp_path, folder, ["position_messages"], "whole")
     for name, rows in ((refresh.EVENTS, 4), (refresh.RAW, 6)):
-        once, twice = (rows_of_spark(wh.rows(name).drop("load", "sequence")) for wh in (whole, interrupted))
+        once, twice = (rows_of_spark(wh.current(name)) for wh in (whole, interrupted))
         assert len(once) == rows and multiset_diff(once, twice) == ([], [])
