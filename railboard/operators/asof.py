@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from railboard.operators.board import as_of_column, max_instant_micros
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -87,3 +89,17 @@ def asof_backward(
         F.col("_t").alias(probe_time),
         F.coalesce("_within", "_carry").alias(value),
     )
+
+
+def times_since_first(rows: DataFrame, times: DataFrame, keys: list[str], row_time: str, time: str) -> DataFrame:
+    """``keys`` and each of ``times`` (distinct, in column ``time``) from the first row of those keys on.
+
+    Keys and times meet by month, so no task holds all times. A row with a date centuries away adds some
+    thousand months, but no time that isn't in ``times``.
+    """
+    last = as_of_column(max_instant_micros(times, time))
+    month = F.trunc(F.col(time), "month")
+    first = rows.groupBy(*keys).agg(F.min(row_time).alias("_first")).where(F.col("_first") <= last)
+    months = F.sequence(F.trunc("_first", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = first.select(*keys, "_first", F.explode(months).alias("_month"))
+    return spans.join(times.select(time, month.alias("_month")), "_month").where(F.col(time) >= F.col("_first")).select(*keys, time)

@@ -28,6 +28,8 @@ def busy_landing(spark, tmp_path):
         b.position_poll_messages(f"poll-{i:02d}", at(20 * i + 1), recs)
     # A late message: stored under its own (older) poll time.
     b.position_poll_messages("poll-late", at(35), [record("T3", 103)])
+    # A wrong date, centuries before all others.
+    b.position_poll_messages("poll-wrong", dt.datetime(1, 6, 1, tzinfo=dt.timezone.utc), [record("T4", 103, line="XX")])
     return b.write(spark, tmp_path)
 
 
@@ -48,7 +50,7 @@ def test_line_history_backfill_equals_a_board_per_minute(spark, tmp_path):
         expected += rows_of_spark(health.line_activity(board, t))
     extra, missing = multiset_diff(got, expected)
     assert not extra and not missing, (extra[:2], missing[:2])
-    assert len(per_minute) == 4
+    assert len(per_minute) == 5
 
 
 def test_feed_health_backfill_equals_newest_row_per_sample(spark, tmp_path):
