@@ -103,3 +103,19 @@ def times_since_first(rows: DataFrame, times: DataFrame, keys: list[str], row_ti
     months = F.sequence(F.trunc("_first", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
     spans = first.select(*keys, "_first", F.explode(months).alias("_month"))
     return spans.join(times.select(time, month.alias("_month")), "_month").where(F.col(time) >= F.col("_first")).select(*keys, time)
+
+
+def with_previous(rows: DataFrame, keys: list[str], order: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``rows`` with ``previous``: the row before each one with the same keys, as a struct (NULL for the first).
+
+    ``order`` starts with a time and must tell rows with equal keys apart. Rows are compared within one bucket of time; only
+    the last row of each bucket is carried on to the next one that has rows, so a busy key is spread over tasks.
+    """
+    values = [c for c in rows.columns if c not in keys]
+    bucket = F.floor(F.unix_seconds(order[0]) / F.lit(int(bucket_seconds)))
+    placed = rows.select(*keys, bucket.alias("_b"), F.struct(*order, *[c for c in values if c not in order]).alias("_row"))
+    last = placed.groupBy(*keys, "_b").agg(F.max_by("_row", F.struct(*[F.col(f"_row.{c}") for c in order])).alias("_last"))
+    carried = last.select(*keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry"))
+    within = F.lag("_row").over(Window.partitionBy(*keys, "_b").orderBy(*[F.col(f"_row.{c}") for c in order]))
+    joined = placed.select("*", within.alias("_within")).join(carried, [*keys, "_b"])
+    return joined.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], F.coalesce("_within", "_carry").alias("previous"))

@@ -8,7 +8,7 @@ by one small merge (``TakeOrderedAndProject``) instead of a global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railboard.functions import rules
@@ -35,14 +35,21 @@ BOARD_VIEW_COLUMNS = [
 ]
 
 
+def display_order(*columns: str) -> list[Column]:
+    """Ascending, or descending for a name after a minus; NULLs last."""
+    return [F.desc_nulls_last(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in columns]
+
+
+BOARD_ORDER = ["line_code", "direction_num", "train_number", "train_id"]
+LINE_ORDER = ["line_code", "line_name"]
+FEED_ORDER = ["source_name"]
+LINE_HISTORY_ORDER = ["-window_start", "line_code"]
+FEED_HISTORY_ORDER = ["-observed_at", "source_name"]
+
+
 def current_trains(board: DataFrame) -> DataFrame:
     """The whole board in display order: line, direction, train number, train id."""
-    return board.orderBy(
-        F.asc_nulls_last("line_code"),
-        F.asc_nulls_last("direction_num"),
-        F.asc_nulls_last("train_number"),
-        F.asc_nulls_last("train_id"),
-    )
+    return board.orderBy(*display_order(*BOARD_ORDER))
 
 
 def route_reliability(board: DataFrame) -> DataFrame:
@@ -60,23 +67,23 @@ def route_reliability(board: DataFrame) -> DataFrame:
             count_if(F.col("freshness_status") == rules.STALE).alias("stale_trains"),
             F.max("last_seen_at").alias("last_seen_at"),
         )
-        .orderBy(F.asc_nulls_last("line_code"), F.asc_nulls_last("line_name"))
+        .orderBy(*display_order(*LINE_ORDER))
     )
 
 
 def feed_health_report(feed_health: DataFrame) -> DataFrame:
-    return feed_health.orderBy(F.asc_nulls_last("source_name"))
+    return feed_health.orderBy(*display_order(*FEED_ORDER))
 
 
 def recent_line_activity(history: DataFrame, n: int | None = DEFAULT_HISTORY_LIMIT) -> DataFrame:
     """Newest line history rows first; the first ``n`` (all when ``n`` is None)."""
-    ordered = history.orderBy(F.desc_nulls_last("window_start"), F.asc_nulls_last("line_code"))
+    ordered = history.orderBy(*display_order(*LINE_HISTORY_ORDER))
     return ordered if n is None else ordered.limit(n)
 
 
 def recent_feed_health(history: DataFrame, n: int | None = DEFAULT_HISTORY_LIMIT) -> DataFrame:
     """Newest feed history rows first; the first ``n`` (all when ``n`` is None)."""
-    ordered = history.orderBy(F.desc_nulls_last("observed_at"), F.asc_nulls_last("source_name"))
+    ordered = history.orderBy(*display_order(*FEED_HISTORY_ORDER))
     return ordered if n is None else ordered.limit(n)
 
 

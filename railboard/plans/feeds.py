@@ -25,6 +25,16 @@ from railboard.sources import messages as msg
 from railboard.session import materialize
 from railboard.sources.tables import Landing
 
+DECODED_FIELDS = [
+    "source_name",
+    "fetched_at",
+    "ingestion_batch_id",
+    "response_status",
+    "content_hash",
+    "record_index",
+    *msg.RECORD_COLUMNS,
+]
+
 
 class _Feed:
     """Shared plan: events -> latest per train -> enriched -> board."""
@@ -100,6 +110,11 @@ class MessageFeed(_Feed):
     def decoded(self) -> DataFrame:
         return msg.decode_position_messages(self.landing.position_messages)
 
+    def decode_once(self) -> MessageFeed:
+        """Store what the tables need of each decoded position message (no message text), for several reads."""
+        self.decoded = materialize(self.decoded.select(*DECODED_FIELDS), "positions")
+        return self
+
     @cached_property
     def decoded_snapshots(self) -> DataFrame:
         return msg.decode_snapshot_messages(self.landing.reference_messages)
