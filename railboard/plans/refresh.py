@@ -205,14 +205,14 @@ def sample_history(load: Load, board: DataFrame, feed_health: DataFrame, observe
 HISTORY_KEYS = {LINE_HISTORY: ["window_start", "line_code"], FEED_HISTORY: ["source_name", "observed_at"]}
 
 
-def history_table(tables: Snapshot, name: str) -> DataFrame | None:
-    """A history table read as last-write-wins per key (the newest load's sample)."""
-    rows = tables.rows(name)
+def history_table(tables: Snapshot, name: str, parts: list[dict] | None = None) -> DataFrame | None:
+    """A history table, or some of its parts, read as last-write-wins per key (the newest load's sample)."""
+    parts = tables.parts(name) if parts is None else parts
+    rows = tables.rows(name, parts)
     if rows is None:
         return None
     key = HISTORY_KEYS[name]
-    numbers = [(p["load"], p["number"]) for p in tables.parts(name)]
-    rows = rows.join(tables.spark.createDataFrame(numbers, "load string, number long"), "load")
+    rows = rows.join(tables.spark.createDataFrame([(p["load"], p["number"]) for p in parts], "load string, number long"), "load")
     columns = [c for c in rows.columns if c not in ("load", "number")]
     rest = [c for c in columns if c not in key]
     newest = F.max_by(F.struct(*rest), F.col("number")).alias("r")

@@ -43,12 +43,15 @@ class FeedStreamSink:
         settings: refresh.RefreshSettings | None = None,
         sample_history: bool = True,
         skip_empty: bool = True,
+        boards: bool = True,
     ):
+        """Without ``boards`` only raw rows and events are stored, for archives that serve no board."""
         self.warehouse_root = warehouse_root
         self.as_of = as_of
         self.settings = settings or refresh.RefreshSettings()
         self.sample_history = sample_history
         self.skip_empty = skip_empty
+        self.boards = boards
 
     def _as_of(self, load: Load):
         if self.as_of == FEED_CLOCK:
@@ -95,7 +98,9 @@ class FeedStreamSink:
         raw = bronze.raw_rows_from_position_messages(positions).unionByName(
             bronze.raw_rows_from_snapshot_messages(snapshots)
         )
-        refresh.apply_feed_state(load, refresh.append_raw(load, raw))
+        raw_load = refresh.append_raw(load, raw)
+        if self.boards:
+            refresh.apply_feed_state(load, raw_load)
 
         # Snapshots arrive rarely and positions often: each half runs only when
         # the micro-batch carries it, and a table that is skipped keeps its
@@ -112,6 +117,8 @@ class FeedStreamSink:
         decoded = positions.where(F.col("reason").isNull())
         if refresh.CLOCK in load.written and not load.is_settled(refresh.EVENTS):
             refresh.insert_events(load, event_ops.candidates_from_messages(decoded))
+        if not self.boards:
+            return
         as_of = self._as_of(load)
         board = refresh.rebuild_board(load, as_of, self.settings)
         feed_health = refresh.rebuild_feed_health(load, as_of, self.settings)
