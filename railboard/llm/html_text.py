@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from itertools import product
 from math import exp
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style template noscript title textarea select svg iframe object".split())
@@ -34,20 +35,25 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 Block = tuple[str, frozenset[str]]
 
 
-def blocks(page: str) -> list[Block]:
-    """Text and features of each block, in page order."""
+def blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """Text and features of each block, in page order; only ``known`` features, if given.
+
+    The work grows with the page's length, however broken its markup: no tag is looked for after the last ``>``,
+    and the features of the open elements are counted up and down, not gathered for each block.
+    """
     out: list[Block] = []
     opened: list[tuple[str, tuple[str, ...]]] = []
+    open_names: Counter[str] = Counter()
+    around: dict[str, int] = {}
     parts: list[str] = []
     linked = [0, 0]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = {x for _, names in opened for x in names}
             size = len(text)
             own = {"long" if size > 80 else "short", "links" if 2 * linked[1] > size else "plain"}
-            out.append((text, frozenset(around | own)))
+            out.append((text, frozenset(own.union(around))))
         parts.clear()
         linked[:] = [0, 0]
 
@@ -55,15 +61,32 @@ def blocks(page: str) -> list[Block]:
         parts.append(text)
         linked[1] += len(text) * (linked[0] > 0)
 
-    at = 0
-    while found := TAG.search(page, at):
+    def open_element(name: str, features: tuple[str, ...]) -> None:
+        opened.append((name, features))
+        open_names[name] += 1
+        for x in features:
+            around[x] = around.get(x, 0) + 1
+
+    def close_element() -> str:
+        name, features = opened.pop()
+        open_names[name] -= 1
+        for x in features:
+            around[x] -= 1
+            if not around[x]:
+                del around[x]
+        return name
+
+    at, last = 0, page.rfind(">") + 1
+    while found := TAG.search(page, at, last):
         if found.start() > at:
             add(page[at : found.start()])
         at, name = found.end(), (found[2] or "").lower()
         if not name:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(page)
             continue
         if name in HIDDEN and not found[1]:
-            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
+            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at, last)
             at = end.end() if end else len(page)
         elif name in INLINE:
             if name == "a":
@@ -72,20 +95,19 @@ def blocks(page: str) -> list[Block]:
                 add(" ")
         elif found[1]:
             end_block()
-            for k in range(len(opened) - 1, -1, -1):
-                if opened[k][0] == name:
-                    del opened[k:]
-                    break
+            while open_names[name] and close_element() != name:
+                pass
         else:
             end_block()
             if opened and opened[-1][0] == name and name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                opened.pop()
+                close_element()
             elif opened and opened[-1][0] == "p":
-                opened.pop()
+                close_element()
             if name not in VOID:
                 words = re.findall("[a-z]+", " ".join("".join(x) for x in NAMES.findall(found[3])).lower())
-                opened.append((name, (f"in:{name}", *(f"class:{x.removesuffix('s')}" for x in words))))
-    add(page[at:])
+                features = (f"in:{name}", *(f"class:{x.removesuffix('s')}" for x in words))
+                open_element(name, tuple(x for x in features if known is None or x in known))
+    add(page[at:].partition("<!--")[0])
     end_block()
     return out
 
@@ -177,7 +199,7 @@ def main_text(pages: DataFrame, field: Field, html_col: str = "html", out_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(decode(blocks(x.as_py() or ""), field)) for x in batch[html_col]]
+            texts = ["\n".join(decode(blocks(x.as_py() or "", field[0]), field)) for x in batch[html_col]]
             yield batch.append_column(out_col, pa.array(texts, pa.string()))
 
     return pages.mapInArrow(run, T.StructType([*pages.schema, T.StructField(out_col, T.StringType())]))
