@@ -11,13 +11,14 @@ and the documents pass through one search for each block.
 Words are compared in lower case (A to Z) and without punctuation. A match counts from ``WIDTH`` words on, or as a
 whole item if that is shorter.
 
-Defined cases: null and empty texts have no words and match nothing; an item without words is ignored, as is
-a null item id; items with equal ids count once; an empty table gives an empty table; columns named like
+Defined cases: null and empty texts have no words and match nothing; an item without words is ignored; an item
+without an id counts as a leak, but has no name to list; items with equal ids count once; an empty table gives an empty table; columns named like
 the results give way to them, others pass through.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ WIDTH = 10
 #: Words whose 16-bit codes make up the key by which the suffixes are sorted.
 DEPTH = 4
 BLOCK = 32_000_000
+#: Pairs of an item's and a document's suffix that are compared at a time.
+PORTION = 1_000_000
 
 _APART = np.ones(256, bool)
 _APART[48:58] = _APART[97:123] = _APART[128:] = False
@@ -42,7 +45,7 @@ _ARROW = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("ite
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text: str = "text", width: int = WIDTH) -> DataFrame:
     """docs with n_words, n_hit (words inside matches), items (sorted ids) and matches (start, words, item)."""
     docs = docs.drop("n_words", "n_hit", "items", "matches")
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // BLOCK + 1
     out = docs
@@ -59,7 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         ),
         lambda acc: acc["hit"],
     )
-    names = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    names = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item"]))))
     return out.select(*(F.col(f"`{c}`") for c in docs.columns), "n_words", hit.alias("n_hit"), names.alias("items"), "matches")
 
 
@@ -120,20 +123,24 @@ def matches_in(texts: pa.ChunkedArray, suffixes: tuple) -> tuple[np.ndarray, lis
     codes = codes[array]
     lo, hi = np.searchsorted(codes, low, "left"), np.searchsorted(codes, high, "right")
     count = hi - lo
-    which = np.repeat(np.arange(len(low)), count)
-    at = array[np.arange(count.sum()) + np.repeat(lo - np.cumsum(count) + count, count)]
-    doc = np.searchsorted(words, at, "right") - 1
-    start, room = place[which], np.minimum(words[doc + 1] - at, ends[item[which] + 1] - place[which])
-    before = (at > words[doc]) & (start > ends[item[which]])
-    before[before] = hashes[at[before] - 1] == items[start[before] - 1]
-    alive = np.flatnonzero(~before & (room >= need[which]))
-    length, step = np.zeros(len(at), np.int64), 0
-    while len(alive):
-        alive = alive[hashes[at[alive] + step] == items[start[alive] + step]]
-        step += 1
-        length[alive] = step
-        alive = alive[room[alive] > step]
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    for k in np.flatnonzero((length >= need[which]) & (length > 0)):
-        found[doc[k]].append({"start": int(at[k] - words[doc[k]]), "words": int(length[k]), "item": names[item[which[k]]]})
+    # A word that both sides repeat at length has very many candidates; they are looked at in portions.
+    portion = np.cumsum(count) // PORTION
+    for first, last in itertools.pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(count)]):
+        own = slice(first, last)
+        which = np.repeat(np.arange(first, last), count[own])
+        at = array[np.arange(len(which)) + np.repeat(lo[own] - np.cumsum(count[own]) + count[own], count[own])]
+        doc = np.searchsorted(words, at, "right") - 1
+        start, room = place[which], np.minimum(words[doc + 1] - at, ends[item[which] + 1] - place[which])
+        before = (at > words[doc]) & (start > ends[item[which]])
+        before[before] = hashes[at[before] - 1] == items[start[before] - 1]
+        alive = np.flatnonzero(~before & (room >= need[which]))
+        length, step = np.zeros(len(at), np.int64), 0
+        while len(alive):
+            alive = alive[hashes[at[alive] + step] == items[start[alive] + step]]
+            step += 1
+            length[alive] = step
+            alive = alive[room[alive] > step]
+        for k in np.flatnonzero((length >= need[which]) & (length > 0)):
+            found[doc[k]].append({"start": int(at[k] - words[doc[k]]), "words": int(length[k]), "item": names[item[which[k]]]})
     return np.diff(words), found
