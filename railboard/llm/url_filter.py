@@ -2,7 +2,7 @@
 
 A given rule names a host and the start of a path, and fits the host and its subdomains; the longest one
 that fits decides. For all other URLs, FP-growth has mined combinations of URL tokens that go with bad
-pages. Rules with enough support and confidence are kept, unless a part of theirs does as well. They are matched
+pages. Rules with enough support (a share of all pages, and ``LEAST`` bad pages) and confidence are kept, unless a part of theirs does as well. They are matched
 by an inverted index: URL tokens are joined with rule tokens, and a rule fits when all its tokens are met.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path, fits no rule and is allowed; without labels
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BAD = "label:bad"
 SUPPORT = 0.001
+#: Bad pages that a rule needs, however few pages are labelled.
+LEAST = 5
 CONFIDENCE = 0.7
 
 
@@ -48,6 +50,8 @@ def learn(labelled: DataFrame, support: float = SUPPORT, confidence: float = CON
     Their number is bounded by the support, not by the input.
     """
     items = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
+    # Half a page less, as the share is turned back into a number of pages and rounded up.
+    support = min(1.0, max(support, (LEAST - 0.5) / max(1, items.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"))
     rules = rules.withColumn("rule", F.array_join("tokens", " ")).withColumn("size", F.size("tokens"))
