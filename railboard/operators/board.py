@@ -2,8 +2,8 @@
 
 Input is the latest valid event per train (``events.latest_positions``) and
 the reference dimensions.  Everything after ``latest_positions`` works on one
-row per train, and every lookup is a left equi-join against a reference table
-that is broadcast only after its size has been checked.
+row per train, and every lookup is a left equi-join against a reference table,
+which Spark broadcasts if it finds it small.
 """
 
 from __future__ import annotations

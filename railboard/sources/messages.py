@@ -1,7 +1,7 @@
 """Decoding landed messages into typed envelope columns, with a reject path.
 
-Each message value is parsed once into a VARIANT; envelope and record fields
-are read from it.  A row either decodes or gets a reject reason, never both,
+Each message value is parsed once into a typed schema; those that don't fit it
+are parsed again as VARIANT.  A row either decodes or gets a reject reason, never both,
 so decoded plus rejected rows always equal the input.  Nothing is collected:
 decoding is a narrow, per-row projection that scales with the input.
 """
