@@ -119,3 +119,17 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], bucket_sec
     within = F.lag("_row").over(Window.partitionBy(*keys, "_b").orderBy(*[F.col(f"_row.{c}") for c in order]))
     joined = placed.select("*", within.alias("_within")).join(carried, [*keys, "_b"])
     return joined.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], F.coalesce("_within", "_carry").alias("previous"))
+
+
+def with_running_max(rows: DataFrame, keys: list[str], time: str, value: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``rows`` with ``value`` replaced by its greatest value so far for the same keys, in the order of ``time``.
+
+    As in ``with_previous``, only the maximum of each bucket of time is carried on to later ones.
+    """
+    placed = rows.withColumn("_b", F.floor(F.unix_seconds(time) / F.lit(int(bucket_seconds))))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tops = placed.groupBy(*keys, "_b").agg(F.max(value).alias("_top"))
+    carried = tops.select(*keys, "_b", F.max("_top").over(before).alias("_carry"))
+    within = F.max(value).over(Window.partitionBy(*keys, "_b").orderBy(time))
+    joined = placed.withColumn(value, within).join(carried, [*keys, "_b"])
+    return joined.select(*[F.greatest(value, "_carry").alias(c) if c == value else F.col(c) for c in rows.columns])

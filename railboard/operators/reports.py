@@ -160,3 +160,29 @@ def freshness_summary(board: DataFrame, as_of) -> DataFrame:
 def freshness_percentiles(board: DataFrame, as_of) -> DataFrame:
     """Interpolated P50 and P95 age of fresh rows in whole seconds; -1 when none."""
     return freshness_summary(board, as_of).select("p50_seconds", "p95_seconds")
+
+
+def line_service_trend(history: DataFrame) -> DataFrame:
+    """Per hour and line of the line history: how many trains reported freshly, how steadily, and their share.
+
+    Each recorded minute weighs the same; minutes without a row don't count as zero.
+    """
+    fresh = F.col("active_trains") - F.col("stale_trains")
+    return history.groupBy(F.date_trunc("hour", "window_start").alias("hour_start"), "line_code").agg(
+        F.count("*").alias("minutes"),
+        F.avg(fresh).alias("mean_fresh_trains"),
+        F.var_pop(fresh).alias("fresh_trains_variance"),
+        F.try_divide(F.sum(fresh), F.sum("active_trains")).alias("fresh_share"),
+    )
+
+
+def board_anomalies(board: DataFrame) -> DataFrame:
+    """Trains of the board that are stale, lack a line or destination, or can't be located, with a flag for each."""
+    flags = {
+        "is_stale": F.col("freshness_status") == rules.STALE,
+        "missing_line": F.col("line_code") == rules.UNASSIGNED_LINE,
+        "missing_destination": rules.blank_to_null(F.col("destination_station_code")).isNull(),
+        "location_unavailable": F.col("current_location") == rules.LOCATION_UNAVAILABLE,
+    }
+    rows = board.select("train_id", "train_number", "line_code", "last_seen_at", *[flag.alias(name) for name, flag in flags.items()])
+    return rows.where(" OR ".join(flags))

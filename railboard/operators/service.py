@@ -35,17 +35,31 @@ def track_stations(routes: DataFrame) -> DataFrame:
     return routes.where(blank_to_null(F.col("station_code")).isNotNull())
 
 
-def station_passes(events: DataFrame, dims: Dimensions) -> DataFrame:
+def train_positions(events: DataFrame, dims: Dimensions) -> DataFrame:
+    """Each train's places on the network; reports that match no circuit are left out.
+
+    ``own_station`` is the matched circuit's, ``current_station_code`` the station at or behind it, as on the board.
+    """
+    placed = place_trains(reports(events, ["line_code", "direction_num", "circuit_id"]), route_lookups(dims.routes))
+    current = F.coalesce(blank_to_null(F.col("match.station_code")), F.col("match.previous_station_code"))
+    return placed.where(F.col("match").isNotNull()).select(
+        "train_id",
+        "fetched_at",
+        "line_code",
+        "match.track_num",
+        "match.seq_num",
+        F.col("match.station_code").alias("own_station"),
+        current.alias("current_station_code"),
+    )
+
+
+def station_passes(positions: DataFrame, dims: Dimensions) -> DataFrame:
     """When each train passed each station.
 
     A train that has moved along a track passes the stations between its last place and the new one,
     whichever way it goes. A train that is new on a track passes the station it stands at, if any.
     """
-    placed = place_trains(reports(events, ["line_code", "direction_num", "circuit_id"]), route_lookups(dims.routes))
-    positions = placed.where(F.col("match").isNotNull()).select(
-        "train_id", "fetched_at", "line_code", "match.track_num", "match.seq_num", F.col("match.station_code").alias("own_station")
-    )
-    moves = with_previous(positions, ["train_id"], ["fetched_at"])
+    moves = with_previous(positions.drop("current_station_code"), ["train_id"], ["fetched_at"])
     # A track has some dozens of stations; they come as one list, so that no move meets a row for each.
     stops = track_stations(dims.routes).groupBy(F.col("line_code").alias("_line"), F.col("track_num").alias("_track")).agg(
         F.collect_set(F.struct("seq_num", "station_code")).alias("_stops")
@@ -74,13 +88,19 @@ def with_station_names(rows: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def with_headways(passes: DataFrame) -> DataFrame:
-    """Passes with ``headway_seconds`` since the train before at the same station and track.
+    """Passes with ``headway_seconds`` since the train before, ``leader_train_id``, at the same station and track.
 
-    NULL for the first pass, and for one directly after another by the same train.
+    Both are NULL for the first pass, and for one directly after another by the same train.
     """
     rows = with_previous(passes.select(*STOP, "passed_at", "train_id"), STOP, ["passed_at", "train_id"])
     other = F.col("previous.train_id") != F.col("train_id")
-    return rows.withColumn("headway_seconds", F.when(other, seconds_apart(F.col("passed_at"), F.col("previous.passed_at")))).drop("previous")
+    return rows.select(
+        *STOP,
+        "passed_at",
+        "train_id",
+        F.when(other, F.col("previous.train_id")).alias("leader_train_id"),
+        F.when(other, seconds_apart(F.col("passed_at"), F.col("previous.passed_at"))).alias("headway_seconds"),
+    )
 
 
 def headway_by_line(passes: DataFrame) -> DataFrame:

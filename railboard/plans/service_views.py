@@ -1,18 +1,26 @@
-"""Service over time from the landed messages: passes, headways, coverage, silent trains, complete polls."""
+"""Service over time from the landed messages: passes, headways, trips, delays, silent trains, complete polls."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railboard.operators import service
+from railboard.operators import service, trips
 from railboard.operators.board import max_instant_micros
 from railboard.plans.feeds import MessageFeed
 from railboard.session import materialize
 
 
-def _passes(feed: MessageFeed) -> DataFrame:
+def _positions(feed: MessageFeed) -> DataFrame:
     # Each message is decoded once, though successive reports are compared in two steps.
-    return service.station_passes(feed.decode_once().events, feed.dims)
+    return service.train_positions(feed.decode_once().events, feed.dims)
+
+
+def _passes(feed: MessageFeed) -> DataFrame:
+    return service.station_passes(_positions(feed), feed.dims)
+
+
+def _trip_positions(positions: DataFrame, minutes: float = trips.SPLIT_AFTER_MINUTES) -> DataFrame:
+    return trips.with_trips(materialize(positions, "places"), minutes)
 
 
 def station_passes(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +50,22 @@ def stale_train_dwell(spark: SparkSession, folder: str, minutes: float = 10, as_
 def poll_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per published poll, whether all of its records arrived, and how long that took."""
     return service.poll_completeness(MessageFeed(spark, folder).decoded)
+
+
+def train_trips(spark: SparkSession, folder: str, minutes: float = trips.SPLIT_AFTER_MINUTES) -> DataFrame:
+    """Each run of a train along one track, with its ends and running time; more than ``minutes`` of silence end it."""
+    return trips.train_trips(_trip_positions(_positions(MessageFeed(spark, folder)), minutes))
+
+
+def delay_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and in which hour trains lose time against the usual running time of the stretch."""
+    positions = _trip_positions(_positions(MessageFeed(spark, folder)))
+    return trips.delay_hotspots(materialize(trips.station_visits(positions), "visits"))
+
+
+def train_bunching(spark: SparkSession, folder: str, share: float = trips.BUNCHED_BELOW) -> DataFrame:
+    """Pairs of trains that run far closer together than usual: over which stations, and for how long."""
+    feed = MessageFeed(spark, folder)
+    positions = materialize(_positions(feed), "places")
+    passes = materialize(service.station_passes(positions, feed.dims), "passes")
+    return trips.train_bunching(passes, trips.with_trips(positions), share)
