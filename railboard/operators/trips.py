@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from railboard.functions.rules import blank_to_null
 from railboard.operators.asof import with_previous, with_running_max
-from railboard.operators.service import STOP, seconds_apart, with_headways
+from railboard.operators.medians import exact_medians
+from railboard.operators.service import STOP, seconds_apart
 
 SPLIT_AFTER_MINUTES = 10
 BUNCHED_BELOW = 0.25
 
 
 def with_trips(positions: DataFrame, minutes: float = SPLIT_AFTER_MINUTES) -> DataFrame:
-    """Positions with ``trip_started_at``, and ``begins_visit``: whether the train has just come to its current station.
+    """Positions with the start of their trip and the step before them.
 
-    A trip goes on while line and track stay the same and no more than ``minutes`` pass between two positions.
+    ``begins_visit`` tells whether the train has just come to its current station; ``previous_seq_num`` is NULL for a
+    trip's first position. A trip goes on while line and track stay the same and no more than ``minutes`` pass between
+    two positions.
     """
     rows = with_previous(positions.drop("own_station"), ["train_id"], ["fetched_at"])
     goes_on = (
@@ -31,8 +34,9 @@ def with_trips(positions: DataFrame, minutes: float = SPLIT_AFTER_MINUTES) -> Da
     stays = goes_on & F.col("previous.current_station_code").eqNullSafe(F.col("current_station_code"))
     marked = rows.select(
         *[c for c in rows.columns if c != "previous"],
-        F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("fetched_at")).alias("trip_started_at"),
+        F.when(goes_on, F.col("previous.seq_num")).alias("previous_seq_num"),
         (~F.coalesce(stays, F.lit(False))).alias("begins_visit"),
+        F.when(~F.coalesce(goes_on, F.lit(False)), F.col("fetched_at")).alias("trip_started_at"),
     )
     return with_running_max(marked, ["train_id"], "fetched_at", "trip_started_at")
 
@@ -79,8 +83,7 @@ def station_visits(positions: DataFrame) -> DataFrame:
 def delay_hotspots(visits: DataFrame) -> DataFrame:
     """Per hour, station and track: the time lost by visits that took longer than the median one there."""
     length = F.col("visit_seconds")
-    # One row for each station of the network.
-    usual = visits.groupBy(*STOP).agg(F.percentile(length, F.lit(0.5)).alias("usual_seconds"))
+    usual = exact_medians(visits, STOP, "visit_seconds", "usual_seconds")
     return visits.join(usual, STOP).groupBy(F.date_trunc("hour", "begun_at").alias("hour_start"), *STOP).agg(
         F.count("*").alias("visits"),
         F.percentile(length, F.lit(0.5)).alias("median_seconds"),
@@ -89,10 +92,9 @@ def delay_hotspots(visits: DataFrame) -> DataFrame:
     )
 
 
-def train_bunching(passes: DataFrame, positions: DataFrame, share: float = BUNCHED_BELOW) -> DataFrame:
+def train_bunching(headways: DataFrame, positions: DataFrame, share: float = BUNCHED_BELOW) -> DataFrame:
     """Trains that followed another at less than ``share`` of the station's median headway, by trip of the follower."""
-    headways = with_headways(passes).where(F.col("headway_seconds").isNotNull())
-    usual = headways.groupBy(*STOP).agg(F.percentile("headway_seconds", F.lit(0.5)).alias("_usual"))
+    usual = exact_medians(headways, STOP, "headway_seconds", "_usual")
     bunched = headways.join(usual, STOP).where(F.col("headway_seconds") < F.lit(float(share)) * F.col("_usual"))
     trips = positions.select("train_id", F.col("fetched_at").alias("passed_at"), "trip_started_at")
     return bunched.join(trips, ["train_id", "passed_at"]).groupBy(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railboard.operators import service, trips
+from railboard.operators import forecast, service, trips
 from railboard.operators.board import max_instant_micros
 from railboard.plans.feeds import MessageFeed
 from railboard.session import materialize
@@ -68,4 +68,23 @@ def train_bunching(spark: SparkSession, folder: str, share: float = trips.BUNCHE
     feed = MessageFeed(spark, folder)
     positions = materialize(_positions(feed), "places")
     passes = materialize(service.station_passes(positions, feed.dims), "passes")
-    return trips.train_bunching(passes, trips.with_trips(positions), share)
+    headways = service.with_headways(passes).where("headway_seconds IS NOT NULL")
+    return trips.train_bunching(materialize(headways, "headways"), trips.with_trips(positions), share)
+
+
+def _arrivals(spark: SparkSession, folder: str, as_of) -> tuple[DataFrame, object]:
+    feed = MessageFeed(spark, folder)
+    positions = materialize(_trip_positions(_positions(feed)), "trips")
+    if as_of is None:
+        as_of = max_instant_micros(feed.decoded, "fetched_at")
+    return materialize(forecast.with_arrivals(positions, feed.dims.routes), "arrivals"), as_of
+
+
+def arrival_forecast(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """When each train of the last hour would reach its next station, as forecast from earlier hours, and when it did."""
+    return forecast.arrival_forecast(*_arrivals(spark, folder, as_of))
+
+
+def forecast_accuracy(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """How far off the forecasts of the last hour were, beside one constant running time."""
+    return forecast.forecast_accuracy(*_arrivals(spark, folder, as_of))
