@@ -93,9 +93,12 @@ def latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     polls = land.position_polls.select(*POLL_COLUMNS).unionByName(land.reference_polls.select(*POLL_COLUMNS))
     order = F.struct("fetched_at", "ingestion_batch_id")
+    # The newest keys are found first, so that only their bodies are carried on; a poll landed twice has several.
+    newest = polls.groupBy("source_name").agg(F.max(order).alias("n")).select("source_name", "n.*")
     rest = [c for c in POLL_COLUMNS if c != "source_name"]
     return (
-        polls.groupBy("source_name")
+        polls.join(newest, newest.columns, "left_semi")
+        .groupBy("source_name")
         .agg(F.max_by(F.struct(*rest), order).alias("p"))
         .select("source_name", *[F.col(f"p.{c}").alias(c) for c in rest])
     )
