@@ -91,12 +91,13 @@ class Compactor:
 def table_compaction(spark: SparkSession, folder: str, micro_batches: int = 9, fan: int = 4) -> DataFrame:
     """Store the position messages in many micro-batches while merging them; count each poll's raw rows and events."""
     run = new_run_dir(spark, "compaction")
-    # The messages in order of arrival, in as many files as there are to be micro-batches.
+    # The messages in order of arrival, in files for the micro-batches: as many for each as tasks can read at once.
+    files = spark.sparkContext.defaultParallelism
     messages = Landing(spark, folder).position_messages.select(*MESSAGE_COLUMNS)
-    messages.repartitionByRange(micro_batches, "broker_ts", "kafka_offset").write.parquet(f"{run}/messages")
+    messages.repartitionByRange(micro_batches * files, "broker_ts", "kafka_offset").write.parquet(f"{run}/messages")
     warehouse = Warehouse(spark, f"{run}/warehouse")
     stream = run_feed_stream(
-        file_message_stream(spark, f"{run}/messages", max_files_per_trigger=1),
+        file_message_stream(spark, f"{run}/messages", max_files_per_trigger=files),
         warehouse.root,
         f"{run}/checkpoint",
         sink=FeedStreamSink(warehouse.root, boards=False),

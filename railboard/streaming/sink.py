@@ -32,6 +32,9 @@ from railboard.streaming.sources import reference_topics
 FEED_CLOCK = "feed_clock"  # newest fetch time seen so far (repeatable replays)
 WALL_CLOCK = "wall_clock"  # the time the batch runs (live boards)
 
+# What the steps read of each position message.
+STORED_FIELDS = list(dict.fromkeys([*msg.REJECT_COLUMNS, *bronze.MESSAGE_FIELDS, *msg.RECORD_COLUMNS]))
+
 
 class FeedStreamSink:
     """``foreachBatch`` function applying each micro-batch to a warehouse."""
@@ -71,16 +74,17 @@ class FeedStreamSink:
             return
         ref_topics = reference_topics(self.settings.agency)
 
-        # Parse each message once per micro-batch; every step below reuses it.
-        positions = msg.classify_position_messages(batch.where(~F.col("topic").isin(*ref_topics)))
+        # Parse each message once per micro-batch; every step below reuses it. Positions may be more than memory
+        # holds, and most steps need few of their fields, so they are stored by column.
+        positions = msg.classify_position_messages(batch.where(~F.col("topic").isin(*ref_topics))).select(*STORED_FIELDS)
         snapshots = msg.classify_snapshot_messages(batch.where(F.col("topic").isin(*ref_topics)))
-        positions = positions.persist(StorageLevel.MEMORY_AND_DISK)
         snapshots = snapshots.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            positions = load.stage(positions)
             self.land(load, positions, snapshots)
             self.commit(load, lambda load: self.settle(load, positions))
         finally:
-            positions.unpersist()
+            load.clear_staged()
             snapshots.unpersist()
 
     def commit(self, load: Load, settle: Callable[[Load], None]) -> None:

@@ -193,3 +193,12 @@ def test_published_messages_read_back_without_rejects(spark, tmp_path):
     assert {(r["key"], r["train_id"], r["circuit_id"]) for r in positions} == {("T1", "T1", 1), ("p1", None, 2)}
     stations = messages.decode_snapshot_messages(landed.where("topic = 'metro.stations.raw'")).collect()
     assert [json.loads(r["response_body"]) for r in stations] == [STATIONS] and written.count() == 3
+
+
+def test_java_compiles_the_decoding(spark, tmp_path):
+    b = LandingBuilder()
+    b.position_poll_messages("p1", at(0), [record("T1", 101)])
+    decoded = messages.classify_position_messages(Landing(spark, b.write(spark, tmp_path)).position_messages)
+    stages = decoded._jdf.queryExecution().debug().codegenToSeq()
+    # Java only interprets methods of more than 8,000 bytes, which takes several times as long for each message.
+    assert max(stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())) <= 8000
