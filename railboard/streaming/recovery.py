@@ -11,13 +11,15 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railboard.plans import refresh
 from railboard.plans.warehouse import Load, Warehouse
 from railboard.session import new_run_dir
-from railboard.sources.tables import POSITION_MESSAGES
-from railboard.streaming.jobs import folder_stream, run_feed_stream
+from railboard.sources.tables import MESSAGE_COLUMNS, Landing
+from railboard.streaming.jobs import run_feed_stream
 from railboard.streaming.sink import FeedStreamSink
+from railboard.streaming.sources import file_message_stream
 
 
 class Interruption(RuntimeError):
@@ -38,12 +40,18 @@ class InterruptedSink(FeedStreamSink):
             raise Interruption("after the commit")
 
 
-def run_interrupted(spark: SparkSession, folder: str) -> Warehouse:
+def run_interrupted(spark: SparkSession, folder: str, micro_batches: int = 4) -> Warehouse:
     """Stream the position messages of a folder with two interruptions; return the stored tables."""
     run = new_run_dir(spark, "stream-recovery")
+    # Several micro-batches, so that an interruption repeats one of them and not the whole history. The messages of a
+    # poll stay together, and with them the copies of an event. Each micro-batch has as many files as tasks run at once.
+    files = spark.sparkContext.defaultParallelism
+    poll = F.coalesce(F.get_json_object("value", "$.ingestion_batch_id"), "value")
+    messages = Landing(spark, folder).position_messages.select(*MESSAGE_COLUMNS)
+    messages.repartition(micro_batches * files, poll).write.parquet(f"{run}/messages")
     sink = InterruptedSink(f"{run}/warehouse", skip_empty=False)
     for _ in range(3):
-        messages = folder_stream(spark, folder, [POSITION_MESSAGES])
+        messages = file_message_stream(spark, f"{run}/messages", max_files_per_trigger=files)
         try:
             run_feed_stream(messages, sink.warehouse_root, f"{run}/checkpoint", sink=sink)
         except StreamingQueryException as error:

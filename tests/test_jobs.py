@@ -183,3 +183,13 @@ def test_an_interrupted_stream_equals_an_uninterrupted_one(spark, tmp_path):
     for name, rows in ((refresh.EVENTS, 4), (refresh.RAW, 6)):
         once, twice = (rows_of_spark(wh.current(name)) for wh in (whole, interrupted))
         assert len(once) == rows and multiset_diff(once, twice) == ([], [])
+
+
+def test_an_interruption_repeats_one_of_several_micro_batches(spark, tmp_path):
+    b = LandingBuilder()
+    polls = 8 * spark.sparkContext.defaultParallelism
+    for k in range(polls):
+        b.position_poll_messages(f"p{k}", at(k), [record("T1", 101), record("T1", 101, cars=6)])
+    tables = run_interrupted(spark, landed(spark, tmp_path, b, "landing")).newest()
+    assert len(tables.parts(refresh.RAW)) > 1
+    assert (tables.table(refresh.RAW).count(), tables.table(refresh.EVENTS).count()) == (2 * polls, polls)
